@@ -1,0 +1,58 @@
+"""Approximate top products in bounded memory (weighted Misra-Gries).
+
+Each Spark partition folds its (product, units) pairs into at most
+`counters` counters: when a batch pushes the table past that size, the
+(counters+1)-th largest count is subtracted from every counter and counters
+that reach zero are dropped. Summaries are mergeable: adding them up keeps the
+guarantee (Agarwal et al., Mergeable Summaries, PODS 2012). So every task
+holds at most `counters` entries plus one Arrow batch, and only the small
+summaries are shuffled.
+
+Stated error: each estimate is a lower bound of the product's exact units and
+falls short by at most N / (counters + 1), where N is the total units of the
+input. When the input has no more distinct products than `counters`, every
+estimate is exact.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "product string, units long"
+
+
+def _fold(counters: int):
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = pd.Series(dtype="int64")
+        for batch in batches:
+            if batch.empty:
+                continue
+            sums = batch.groupby("product", sort=False)["units"].sum()
+            table = table.add(sums, fill_value=0).astype("int64")
+            if len(table) > counters:
+                cut = table.nlargest(counters + 1).iloc[-1]
+                table = table - cut
+                table = table[table > 0]
+        yield pd.DataFrame({"product": table.index.astype(object), "units": table.values.astype("int64")})
+
+    return fold
+
+
+def approx_top_products(lines: DataFrame, k: int = 10, counters: int = 10_000) -> DataFrame:
+    """Estimated top-k products by units from (product, quantity) rows; null
+    products are left out. Returns product and units_estimate, ranked by the
+    estimate descending (ties by product)."""
+    pairs = lines.where(F.col("product").isNotNull()).select(
+        F.col("product"), F.col("quantity").cast("long").alias("units")
+    )
+    summaries = pairs.mapInPandas(_fold(counters), SUMMARY_SCHEMA)
+    return (
+        summaries.groupBy("product")
+        .agg(F.sum("units").alias("units_estimate"))
+        .orderBy(F.desc("units_estimate"), F.asc("product"))
+        .limit(k)
+    )
