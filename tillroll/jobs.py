@@ -97,20 +97,14 @@ def default_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.coerce_numeric(_current(spark, tables_dir)).transform(C.default_discount).select("order_id", "discount")
 
 
-def _parsed_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = _current(spark, tables_dir)
-    parsed = C.coerce_numeric(current).select(
-        *[F.col(c).alias(f"_{c}") for c in ("quantity", "unit_price", "discount")], *LANDED_COLUMNS
-    )
-    return parsed
-
-
 def filter_priced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parsed_filters(spark, tables_dir).where(F.col("_unit_price").isNotNull()).select(*LANDED_COLUMNS)
+    """Current lines whose price parses, all twelve columns as landed."""
+    return C.filter_priced_text(_current(spark, tables_dir))
 
 
 def filter_positive_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _parsed_filters(spark, tables_dir).where(F.col("_quantity") > F.lit(0.0)).select(*LANDED_COLUMNS)
+    """Current lines whose quantity parses above zero, columns as landed."""
+    return C.filter_positive_quantity_text(_current(spark, tables_dir))
 
 
 def _kept_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

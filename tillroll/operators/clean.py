@@ -34,7 +34,7 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     therefore never funnelled into one task, as a window per file would do.
     """
     latest = lines.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
-    return lines.join(latest, ["source_file", "landed_at"], "left_semi")
+    return lines.join(latest, ["source_file", "landed_at"], "left_semi").select(*lines.columns)
 
 
 def normalise_missing(lines: DataFrame, fields: list[str] = RAW_FIELDS) -> DataFrame:
@@ -127,6 +127,18 @@ def filter_positive_quantity(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("quantity") > F.lit(0.0))
 
 
+def filter_priced_text(lines: DataFrame) -> DataFrame:
+    """The price filter applied to landed text: keep lines whose unit_price
+    parses, leaving every column as landed."""
+    return lines.where(parse_number(F.col("unit_price")).isNotNull())
+
+
+def filter_positive_quantity_text(lines: DataFrame) -> DataFrame:
+    """The quantity filter applied to landed text: keep lines whose quantity
+    parses above zero, leaving every column as landed."""
+    return lines.where(parse_number(F.col("quantity")) > F.lit(0.0))
+
+
 def add_net_revenue(lines: DataFrame) -> DataFrame:
     return lines.withColumn("revenue", net_revenue(F.col("quantity"), F.col("unit_price"), F.col("discount")))
 
