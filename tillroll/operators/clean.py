@@ -43,30 +43,27 @@ def normalise_missing(lines: DataFrame, fields: list[str] = RAW_FIELDS) -> DataF
     return lines.withColumns({c: missing_to_null(F.col(c)) for c in fields})
 
 
-def _dedup_key_columns() -> dict:
-    """Columns whose equality defines an exact copy of a line.
+def with_dedup_key(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """lines plus the columns whose equality defines an exact copy of a line,
+    and their names.
 
     Missing values compare equal. The numeric fields compare by value when they
     parse, so '12.5' equals '12.50' and ' 4' equals '4'; adding 0.0 folds -0.0
     into 0.0. Text that does not parse compares exactly, kept apart from
-    parsed numbers by living in its own key column.
+    parsed numbers by living in its own key column. The columns are built in
+    two projections over column references, which keeps the expressions small
+    for the optimizer and lets code generation evaluate each rule once.
     """
-    keys = {}
+    text = lines.withColumns({f"_k_{c}" if c not in NUMERIC_FIELDS else f"_t_{c}": missing_to_null(F.col(c)) for c in RAW_FIELDS})
+    numbers = text.withColumns({f"_n_{c}": parse_number(F.col(f"_t_{c}")) for c in NUMERIC_FIELDS})
+    keyed = numbers.withColumns({
+        **{f"_k_{c}_n": F.col(f"_n_{c}") + F.lit(0.0) for c in NUMERIC_FIELDS},
+        **{f"_k_{c}_t": F.when(F.col(f"_n_{c}").isNull(), F.col(f"_t_{c}")) for c in NUMERIC_FIELDS},
+    }).drop(*[f"_n_{c}" for c in NUMERIC_FIELDS], *[f"_t_{c}" for c in NUMERIC_FIELDS])
+    key_cols = []
     for c in RAW_FIELDS:
-        text = missing_to_null(F.col(c))
-        if c in NUMERIC_FIELDS:
-            number = parse_number(text)
-            keys[f"_k_{c}_n"] = number + F.lit(0.0)
-            keys[f"_k_{c}_t"] = F.when(number.isNull(), text)
-        else:
-            keys[f"_k_{c}"] = text
-    return keys
-
-
-def with_dedup_key(lines: DataFrame) -> tuple[DataFrame, list[str]]:
-    """lines plus the copy-rule key columns, and the key column names."""
-    keys = _dedup_key_columns()
-    return lines.withColumns(keys), list(keys)
+        key_cols += [f"_k_{c}_n", f"_k_{c}_t"] if c in NUMERIC_FIELDS else [f"_k_{c}"]
+    return keyed, key_cols
 
 
 def _number_text(n):
@@ -148,22 +145,24 @@ def parse_order_date(lines: DataFrame, fail_on_invalid: bool = True) -> DataFram
 
     Applied after the row filters. With fail_on_invalid, a remaining line
     whose date is missing or not an ISO calendar date fails the job."""
-    parsed = parse_date_text(F.col("order_date"))
-    if fail_on_invalid:
-        parsed = fail_if(
-            parsed.isNull(),
-            "a kept order line has a missing or invalid order_date",
-            parsed,
-        )
-    return lines.withColumn("order_date", parsed)
+    parsed = lines.withColumn("order_date", parse_date_text(F.col("order_date")))
+    if not fail_on_invalid:
+        return parsed
+    d = F.col("order_date")
+    return parsed.withColumn("order_date", fail_if(d.isNull(), "a kept order line has a missing or invalid order_date", d))
 
 
 def customer_number(lines: DataFrame) -> DataFrame:
     """customer_id becomes the integer value of number text without a
     fraction ('1234.0' is 1234), else null."""
-    n = parse_number(F.col("customer_id"))
+    return lines.withColumn("customer_id", parse_number(F.col("customer_id"))).withColumn(
+        "customer_id", _whole_int(F.col("customer_id"))
+    )
+
+
+def _whole_int(n):
     whole = (n % F.lit(1.0) == F.lit(0.0)) & (n >= F.lit(-2147483648.0)) & (n <= F.lit(2147483647.0))
-    return lines.withColumn("customer_id", F.when(whole, n.try_cast("int")))
+    return F.when(whole, n.try_cast("int"))
 
 
 def project_sales_columns(lines: DataFrame) -> DataFrame:
@@ -184,18 +183,33 @@ def project_sales_columns(lines: DataFrame) -> DataFrame:
 
 
 def clean_before_projection(current_lines: DataFrame, fail_on_invalid_date: bool = True) -> DataFrame:
-    """All cleaning steps except the final projection."""
-    return (
-        current_lines.transform(dedup_exact)
-        .transform(fill_region)
-        .transform(coerce_numeric)
-        .transform(default_discount)
-        .transform(filter_priced)
-        .transform(filter_positive_quantity)
-        .transform(add_net_revenue)
-        .transform(lambda df: parse_order_date(df, fail_on_invalid_date))
-        .transform(customer_number)
+    """All cleaning steps except the final projection.
+
+    Copies are removed by a distinct over the copy-rule key, and every later
+    step reads the key columns, which already hold the text with missing
+    values as null and the parsed numbers: the region fill, the default
+    discount, the two row filters, revenue, the date and the customer number.
+    The result is the same as applying fill_region, coerce_numeric,
+    default_discount, filter_priced, filter_positive_quantity, net revenue,
+    parse_order_date and the customer-number rule in that order.
+    """
+    keyed, key_cols = with_dedup_key(current_lines)
+    groups = keyed.select(*key_cols).distinct()
+    lines = groups.select(
+        F.col("_k_order_id").alias("order_id"),
+        F.col("_k_order_date").alias("order_date"),
+        F.col("_k_customer_id_n").alias("customer_id"),
+        F.col("_k_customer_name").alias("customer_name"),
+        F.coalesce(F.col("_k_region"), F.lit("Unknown")).alias("region"),
+        F.col("_k_category").alias("category"),
+        F.col("_k_product").alias("product"),
+        F.col("_k_quantity_n").alias("quantity"),
+        F.col("_k_unit_price_n").alias("unit_price"),
+        F.coalesce(F.col("_k_discount_n"), F.lit(0.0)).alias("discount"),
     )
+    kept = lines.where(F.col("unit_price").isNotNull() & (F.col("quantity") > F.lit(0.0)))
+    priced = add_net_revenue(kept).withColumn("customer_id", _whole_int(F.col("customer_id")))
+    return parse_order_date(priced, fail_on_invalid_date)
 
 
 def clean_sales(current_lines: DataFrame, fail_on_invalid_date: bool = True) -> DataFrame:
