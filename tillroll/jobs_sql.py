@@ -339,3 +339,25 @@ PARQUET_SINK = _PIPELINE + f"\nSELECT {_CLEAN_COLS} FROM clean WHERE order_date
 CSV_SINK = f"""WITH {_CURRENT}
 SELECT {", ".join(f"COALESCE({c}, '') AS {c}" for c in _LANDED.split(", ")[:10])}
 FROM current_lines WHERE regexp_extract(source_file, 'sales_(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) = '2026-03-20'"""
+
+# ---- writing jobs, compared without their load time -------------------------------
+
+_FACT_NO_LOAD = "order_id, order_date, customer_id, customer_name, region, category, product, quantity, unit_price, discount, revenue"
+
+LOAD_FACT_WITHOUT_LOAD_TIME = _PIPELINE + f"""
+SELECT {_FACT_NO_LOAD} FROM fact_lines WHERE order_date <> DATE '2026-03-20'
+UNION ALL SELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date = DATE '2026-03-20'"""
+
+RUN_DAY_WITHOUT_LOAD_TIME = _PIPELINE + f"\nSELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date = DATE '2026-03-20'"
+
+BACKFILL_RANGE_WITHOUT_LOAD_TIME = _PIPELINE + f"""
+SELECT {_FACT_NO_LOAD} FROM fact_lines WHERE order_date NOT BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
+UNION ALL SELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'"""
+
+RUN_SCHEDULED_REQUESTS_WITHOUT_LOAD_TIME = _PIPELINE + f""",
+requested AS (SELECT DISTINCT ds FROM ({EXPAND_RUN_REQUESTS}) WHERE valid)
+SELECT {_FACT_NO_LOAD} FROM fact_lines WHERE order_date NOT IN (SELECT ds FROM requested)
+UNION ALL SELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date IN (SELECT ds FROM requested)"""
+
+CHECK_ROWS_LOADED = _PIPELINE + """
+SELECT DATE '2026-03-20' AS order_date, CAST(count(*) AS BIGINT) AS rows_loaded FROM clean WHERE order_date = DATE '2026-03-20'"""
