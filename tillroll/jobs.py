@@ -28,7 +28,7 @@ from tillroll.operators.requests import expand_run_requests as _expand
 from tillroll.plans import daily as D
 from tillroll.plans.loading import Days, refresh_rollups
 from tillroll.plans.seed import seed_raw_files as seed_files
-from tillroll.schemas import LANDED_COLUMNS
+from tillroll.schemas import FACT_COLUMNS, LANDED_COLUMNS
 from tillroll.session import new_work_dir, read_table
 from tillroll.sources import csv as CSV
 from tillroll.sources import staging as S
@@ -160,6 +160,10 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.late_lines(_current(spark, tables_dir))
 
 
+def delivery_timeliness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.delivery_timeliness(_landed(spark, tables_dir))
+
+
 def daily_sales_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.agg_daily_sales(_conformed(spark, tables_dir))
 
@@ -191,10 +195,8 @@ def filter_day(spark: SparkSession, tables_dir: str, ds: str = DEFAULT_DAY) -> D
 
 
 def read_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = Warehouse(spark, new_work_dir(spark, "read-fact"))
-    wh.create_schema()
-    wh.replace_all("fact_sales", _fact_lines(spark, tables_dir))
-    return wh.fact()
+    """The whole fact table (fact_lines), twelve columns in fixed order."""
+    return _fact_lines(spark, tables_dir).select(*FACT_COLUMNS)
 
 
 def agg_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,8 +236,8 @@ def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = warehouse_from_fact_lines(spark, tables_dir, "read-aggregate")
-    return wh.agg_daily().orderBy("order_date")
+    """The daily aggregate of the fact table (fact_lines), ordered by date."""
+    return _agg_of_fact_lines(spark, tables_dir).orderBy("order_date")
 
 
 def build_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -361,3 +361,16 @@ UNION ALL SELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date IN (SELECT ds F
 
 CHECK_ROWS_LOADED = _PIPELINE + """
 SELECT DATE '2026-03-20' AS order_date, CAST(count(*) AS BIGINT) AS rows_loaded FROM clean WHERE order_date = DATE '2026-03-20'"""
+
+DELIVERY_TIMELINESS = """WITH d AS (
+  SELECT source_file, landed_at, count(*) AS lines FROM order_lines_raw GROUP BY source_file, landed_at
+), f AS (
+  SELECT source_file, count(*) AS deliveries, min(landed_at) AS first_landed_at, max(landed_at) AS current_landed_at,
+         arg_max(lines, landed_at) AS current_lines
+  FROM d GROUP BY source_file
+)
+SELECT source_file, """ + _file_day("source_file") + """ AS file_day,
+       regexp_extract(source_file, 'sales_\\d{4}-\\d{2}-\\d{2}_([^.]*)\\.csv', 1) AS feed,
+       CAST(deliveries AS BIGINT) AS deliveries, first_landed_at, current_landed_at, CAST(current_lines AS BIGINT) AS current_lines,
+       (epoch_us(current_landed_at) - epoch_us(CAST(""" + _file_day("source_file") + """ + INTERVAL 1 DAY AS TIMESTAMPTZ))) / 3.6e9 AS hours_after_day
+FROM f"""

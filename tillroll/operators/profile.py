@@ -139,3 +139,35 @@ def late_lines(current_lines: DataFrame) -> DataFrame:
             "landed_at",
         )
     )
+
+
+def delivery_timeliness(landed: DataFrame) -> DataFrame:
+    """Per delivered file: its day and feed, how many times it was delivered,
+    when it first landed, when its current delivery landed, and how many hours
+    after the end of its file day that was.
+
+    One partially aggregated group-by over all deliveries, redeliveries
+    included; the feed is the part of the name after the file day.
+    """
+    day = file_day(F.col("source_file"))
+    per_delivery = landed.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("_lines"))
+    end_of_day = F.to_timestamp(F.date_add(F.col("file_day"), 1))
+    return (
+        per_delivery.groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("current_landed_at"),
+            F.max_by("_lines", "landed_at").alias("current_lines"),
+        )
+        .withColumn("file_day", day)
+        .withColumn("feed", F.regexp_extract(F.col("source_file"), r"sales_\d{4}-\d{2}-\d{2}_([^.]*)\.csv", 1))
+        .withColumn(
+            "hours_after_day",
+            ((F.unix_micros(F.col("current_landed_at")) - F.unix_micros(end_of_day)) / F.lit(3.6e9)).cast("double"),
+        )
+        .select(
+            "source_file", "file_day", "feed", F.col("deliveries").cast("long"), "first_landed_at",
+            "current_landed_at", F.col("current_lines").cast("long"), "hours_after_day",
+        )
+    )
