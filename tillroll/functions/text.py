@@ -23,9 +23,16 @@ ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 FILE_DAY_PATTERN = r"sales_(\d{4}-\d{2}-\d{2})"
 
 
+# No NA token is longer than this many bytes; longer text skips the lookup.
+_TOKEN_BYTES = max(len(t.encode("utf-8")) for t in NA_TOKENS)
+
+
 def is_missing(c: Column) -> Column:
-    """True when a text value is null, empty or an NA token (exact match)."""
-    return c.isNull() | (c == F.lit("")) | c.isin(NA_TOKENS)
+    """True when a text value is null, empty or an NA token (exact match).
+    The byte-length guard (constant time) keeps long values such as names
+    out of the token lookup, which would otherwise hash the whole text."""
+    short = F.octet_length(c) <= F.lit(_TOKEN_BYTES)
+    return c.isNull() | (short & ((c == F.lit("")) | c.isin(NA_TOKENS)))
 
 
 def missing_to_null(c: Column) -> Column:
@@ -33,9 +40,9 @@ def missing_to_null(c: Column) -> Column:
 
 
 def parse_number(c: Column) -> Column:
-    """The decimal value of number text as a double, else null."""
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(c.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    """The decimal value of number text as a double, else null. Spark's cast
+    trims the surrounding white space that the pattern allows."""
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def parse_iso_day(c: Column) -> Column:

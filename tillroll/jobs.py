@@ -29,7 +29,7 @@ from tillroll.plans import daily as D
 from tillroll.plans.loading import Days, refresh_rollups
 from tillroll.plans.seed import seed_raw_files as seed_files
 from tillroll.schemas import FACT_COLUMNS, LANDED_COLUMNS
-from tillroll.session import new_work_dir, read_table
+from tillroll.session import new_work_dir, read_table, spread_scan
 from tillroll.sources import csv as CSV
 from tillroll.sources import staging as S
 from tillroll.sources.warehouse import Warehouse
@@ -42,7 +42,7 @@ GENERATE_START, GENERATE_END = "2026-06-01", "2026-06-07"
 # ---- inputs -----------------------------------------------------------------
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "order_lines_raw")
+    return spread_scan(read_table(spark, tables_dir, "order_lines_raw"))
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:

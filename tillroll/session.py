@@ -35,3 +35,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, stored as <tables_dir>/<name>.parquet."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin an input whose scan yields fewer partitions than the
+    cluster has cores (a few small files, or one row group), so the per-row
+    parsing that follows runs on every core. A large table scans into many
+    more partitions than cores and is returned unchanged, with no shuffle."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
