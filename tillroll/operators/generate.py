@@ -181,15 +181,22 @@ def inject_defects(lines: DataFrame, seed: int = 0) -> DataFrame:
     })
 
 
+# Candidates of one file are ranked in buckets of about this many rows.
+BUCKET_ROWS = 100_000
+
+
 def inject_duplicates(lines: DataFrame, group: str = "source_file", seed: int = 0) -> DataFrame:
     """Append exact copies of max(1, n div 50) distinct lines of every group
     (file) of n lines, chosen uniformly without replacement, then shuffle.
 
-    Choosing is the k smallest seeded hashes per group. To keep a huge group
-    out of a single task, only candidates below a per-group hash threshold,
-    set so that about k plus six standard deviations pass, are ranked; a
-    group that gets fewer than k candidates (practically never) is ranked in
-    full instead, so the count is always exact.
+    The chosen lines are the k smallest seeded hashes of the group's
+    distinct lines. No task ever ranks a whole group: candidates are first
+    cut to those under a per-group hash threshold set so that about k plus
+    six standard deviations pass (a group with fewer than k candidates, which
+    practically never happens, keeps all its lines as candidates); the
+    candidates are then split into hash buckets of about BUCKET_ROWS rows,
+    buckets below the one holding the k-th smallest hash are taken whole, and
+    only that boundary bucket is ranked. The count per group is always exact.
     """
     cols = RAW_FIELDS + [group]
     s = F.lit(int(seed))
@@ -197,23 +204,44 @@ def inject_duplicates(lines: DataFrame, group: str = "source_file", seed: int =
     distinct = lines.select(*cols).distinct().withColumn("_u", _uniform(F.xxhash64(s, *[F.col(c) for c in cols])))
     d_sizes = distinct.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
     k = F.greatest(F.lit(1), (F.col("_n") / F.lit(DUPLICATE_DIVISOR)).cast("long"))
-    stats = sizes.join(d_sizes, group).select(
+    first_cut = sizes.join(d_sizes, group).select(
         group,
         F.least(k, F.col("_d")).alias("_k"),
         F.least(F.lit(1.0), (k + F.lit(6.0) * F.sqrt(k) + F.lit(10.0)) / F.col("_d")).alias("_t"),
     )
-    cand = distinct.join(stats, group).where(F.col("_u") < F.col("_t"))
-    cand_counts = cand.groupBy(group).agg(F.count(F.lit(1)).alias("_c"))
-    short = stats.join(cand_counts, group, "left").where(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k")).select(group)
-    rank = Window.partitionBy(group).orderBy("_u", *RAW_FIELDS)
-    from_cand = cand.join(short, group, "left_anti")
-    from_full = distinct.join(stats, group).join(short, group, "left_semi")
-    chosen = (
-        from_cand.unionByName(from_full)
+    first_counts = (
+        distinct.join(first_cut, group).where(F.col("_u") < F.col("_t"))
+        .groupBy(group).agg(F.count(F.lit(1)).alias("_c"))
+    )
+    cut = (
+        first_cut.join(first_counts, group, "left")
+        .withColumn("_t", F.when(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k"), F.lit(1.0)).otherwise(F.col("_t")))
+        .drop("_c")
+    )
+    cand = distinct.join(cut, group).where(F.col("_u") < F.col("_t"))
+    buckets_per_group = cand.groupBy(group).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(BUCKET_ROWS))).alias("_b")
+    )
+    cand = cand.join(buckets_per_group, group).withColumn(
+        "_bucket", F.least(F.floor(F.col("_u") / F.col("_t") * F.col("_b")), F.col("_b") - 1)
+    )
+    counts = cand.groupBy(group, "_bucket", "_k").agg(F.count(F.lit(1)).alias("_m"))
+    # One row per (group, bucket): small, so a window per group is cheap here.
+    running = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    bounds = counts.withColumn("_upto", F.sum("_m").over(running)).withColumn("_before", F.col("_upto") - F.col("_m"))
+    take = bounds.where(F.col("_before") < F.col("_k")).select(
+        group, "_bucket", (F.col("_upto") <= F.col("_k")).alias("_whole"), (F.col("_k") - F.col("_before")).alias("_need")
+    )
+    marked = cand.join(take, [group, "_bucket"])
+    whole = marked.where(F.col("_whole"))
+    rank = Window.partitionBy(group, "_bucket").orderBy("_u", *RAW_FIELDS)
+    partial = (
+        marked.where(~F.col("_whole"))
         .withColumn("_r", F.row_number().over(rank))
-        .where(F.col("_r") <= F.col("_k"))
-        .select(*cols)
+        .where(F.col("_r") <= F.col("_need"))
+        .drop("_r")
     )
+    chosen = whole.unionByName(partial).select(*cols)
     both = lines.select(*cols).withColumn("_copy", F.lit(0)).unionByName(chosen.withColumn("_copy", F.lit(1)))
     order = F.xxhash64(s, F.lit("order"), F.col("_copy"), *[F.col(c) for c in cols])
     return both.sortWithinPartitions(order).select(*cols)

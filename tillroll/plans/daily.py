@@ -84,6 +84,9 @@ def backfill_range(
     days = Days.range(start, end)
     staged = load_days(wh, latest_deliveries(landed), days, _stage_dir(wh, f"backfill-{start}-{end}"), loaded_at)
     per_day = rows_loaded_per_day(spark, staged.rows.select("order_date"), start, end)
+    report = f"{wh.root}/_runs/rows_loaded_per_day-{start}-{end}-{uuid.uuid4().hex[:8]}"
+    per_day.write.mode("overwrite").parquet(report)
+    per_day = spark.read.parquet(report)
     empty = sorted(days.all() - staged.present) if not days.is_empty() else []
     if empty and fail_on_empty_day:
         raise NoRowsLoaded(f"0 rows loaded for {len(empty)} day(s) of the backfill, first {empty[0]}")

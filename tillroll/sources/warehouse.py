@@ -116,9 +116,11 @@ class Warehouse:
     def replace_all(self, table: str, rows: DataFrame) -> None:
         """Replace a table's whole content (every day) with rows."""
         _, columns = TABLES[table]
+        # Rebalancing by day keeps each day in few files, while adaptive
+        # execution splits a hot day over several tasks instead of one.
         (
             rows.select(*columns)
-            .repartition(PARTITION)
+            .hint("rebalance", PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(PARTITION)
@@ -146,8 +148,10 @@ class Warehouse:
                 .partitionBy(PARTITION)
                 .parquet(self.path(table))
             )
-        for day in sorted((days - present) & self.days(table)):
-            self.clear_day(table, day)
+        missing = days - present
+        if missing:
+            for day in sorted(missing & self.days(table)):
+                self.clear_day(table, day)
 
     def clear_day(self, table: str, day: str) -> None:
         """Empty one day of a table: its folder is overwritten with no rows."""
