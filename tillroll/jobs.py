@@ -4,7 +4,7 @@ Each function takes a SparkSession and the folder holding the input tables
 (<name>.parquet) and returns a DataFrame. The landed order lines are
 order_lines_raw; the warehouse's existing fact table is fact_lines; scheduler
 requests are run_requests; product_catalog and sales_regions are the
-reference lists for generated data. Jobs that write (loads, runs, backfills,
+lookup lists for generated data. Jobs that write (loads, runs, backfills,
 sinks) work in a fresh folder under the session's checkpoint folder and
 return what they wrote, read back.
 """

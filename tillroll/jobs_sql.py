@@ -84,7 +84,7 @@ conformed AS (
   FROM clean
 )"""
 
-_PIPELINE = "WITH " + ",\n".join([_CURRENT, _DEDUPED, _CLEAN])
+_CLEANED = "WITH " + ",\n".join([_CURRENT, _DEDUPED, _CLEAN])
 
 
 def _agg(source: str, keys: str) -> str:
@@ -126,21 +126,21 @@ FROM parsed WHERE p IS NOT NULL AND q > 0"""
 PARSE_ORDER_DATE = _KEPT_LINES + f"""
 SELECT order_id, {_date('order_date')} AS order_date FROM parsed WHERE p IS NOT NULL AND q > 0"""
 
-CLEAN_SALES = _PIPELINE + f"\nSELECT {_CLEAN_COLS} FROM clean"
+CLEAN_SALES = _CLEANED + f"\nSELECT {_CLEAN_COLS} FROM clean"
 
-DAILY_SALES_FROM_RAW = _PIPELINE + "\n" + _agg("conformed", "order_date, region, category")
+DAILY_SALES_FROM_RAW = _CLEANED + "\n" + _agg("conformed", "order_date, region, category")
 
-APPROX_TOP_PRODUCTS = _PIPELINE + """
+APPROX_TOP_PRODUCTS = _CLEANED + """
 SELECT product, CAST(sum(quantity) AS BIGINT) AS units_estimate FROM conformed
 WHERE product IS NOT NULL GROUP BY product ORDER BY units_estimate DESC, product LIMIT 10"""
 
-ROWS_LOADED_PER_DAY = _PIPELINE + """,
+ROWS_LOADED_PER_DAY = _CLEANED + """,
 days AS (SELECT CAST(d AS DATE) AS order_date FROM range(DATE '2026-01-01', DATE '2026-06-30' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
 counts AS (SELECT order_date, count(*) AS n FROM clean GROUP BY order_date)
 SELECT days.order_date, CAST(COALESCE(n, 0) AS BIGINT) AS rows_loaded, COALESCE(n, 0) = 0 AS failed
 FROM days LEFT JOIN counts USING (order_date)"""
 
-CHECK_CONSTRAINTS = _PIPELINE + """,
+CHECK_CONSTRAINTS = _CLEANED + """,
 agg AS (""" + _agg("conformed", "order_date, region, category") + """),
 total AS (""" + _agg("conformed", "order_date, region") + """)
 SELECT 'fact_date_not_null' AS check_name, CAST(count(*) FILTER (WHERE order_date IS NULL) AS BIGINT) AS violations FROM conformed
@@ -309,7 +309,7 @@ FROM cols"""
 
 # ---- warehouse states after loads -----------------------------------------------
 
-_FACT_AFTER_DAY = _PIPELINE + """,
+_FACT_AFTER_DAY = _CLEANED + """,
 fact_after AS (
   SELECT order_date, region, category, quantity, revenue FROM fact_lines WHERE order_date <> DATE '2026-03-20'
   UNION ALL
@@ -320,7 +320,7 @@ REFRESH_AGG_DAILY = _FACT_AFTER_DAY + "\n" + _agg("fact_after", "order_date, reg
 
 REFRESH_TOTAL_DAILY = _FACT_AFTER_DAY + "\n" + _agg("fact_after", "order_date, region")
 
-FACT_ROLLUP_CONSISTENCY = _PIPELINE + """,
+FACT_ROLLUP_CONSISTENCY = _CLEANED + """,
 fact_after AS (
   SELECT order_date, quantity, revenue FROM fact_lines
   WHERE order_date NOT BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
@@ -334,7 +334,7 @@ SELECT order_date, n AS fact_rows, u AS fact_units, r AS fact_revenue, n AS agg_
        n AS total_orders, u AS total_units, r AS total_revenue, true AS consistent
 FROM f"""
 
-PARQUET_SINK = _PIPELINE + f"\nSELECT {_CLEAN_COLS} FROM clean WHERE order_date = DATE '2026-03-20'"
+PARQUET_SINK = _CLEANED + f"\nSELECT {_CLEAN_COLS} FROM clean WHERE order_date = DATE '2026-03-20'"
 
 CSV_SINK = f"""WITH {_CURRENT}
 SELECT {", ".join(f"COALESCE({c}, '') AS {c}" for c in _LANDED.split(", ")[:10])}
@@ -344,22 +344,22 @@ FROM current_lines WHERE regexp_extract(source_file, 'sales_(\\d{{4}}-\\d{{2}}-\
 
 _FACT_NO_LOAD = "order_id, order_date, customer_id, customer_name, region, category, product, quantity, unit_price, discount, revenue"
 
-LOAD_FACT_WITHOUT_LOAD_TIME = _PIPELINE + f"""
+LOAD_FACT_WITHOUT_LOAD_TIME = _CLEANED + f"""
 SELECT {_FACT_NO_LOAD} FROM fact_lines WHERE order_date <> DATE '2026-03-20'
 UNION ALL SELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date = DATE '2026-03-20'"""
 
-RUN_DAY_WITHOUT_LOAD_TIME = _PIPELINE + f"\nSELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date = DATE '2026-03-20'"
+RUN_DAY_WITHOUT_LOAD_TIME = _CLEANED + f"\nSELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date = DATE '2026-03-20'"
 
-BACKFILL_RANGE_WITHOUT_LOAD_TIME = _PIPELINE + f"""
+BACKFILL_RANGE_WITHOUT_LOAD_TIME = _CLEANED + f"""
 SELECT {_FACT_NO_LOAD} FROM fact_lines WHERE order_date NOT BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'
 UNION ALL SELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date BETWEEN DATE '2026-01-01' AND DATE '2026-06-30'"""
 
-RUN_SCHEDULED_REQUESTS_WITHOUT_LOAD_TIME = _PIPELINE + f""",
+RUN_SCHEDULED_REQUESTS_WITHOUT_LOAD_TIME = _CLEANED + f""",
 requested AS (SELECT DISTINCT ds FROM ({EXPAND_RUN_REQUESTS}) WHERE valid)
 SELECT {_FACT_NO_LOAD} FROM fact_lines WHERE order_date NOT IN (SELECT ds FROM requested)
 UNION ALL SELECT {_FACT_NO_LOAD} FROM conformed WHERE order_date IN (SELECT ds FROM requested)"""
 
-CHECK_ROWS_LOADED = _PIPELINE + """
+CHECK_ROWS_LOADED = _CLEANED + """
 SELECT DATE '2026-03-20' AS order_date, CAST(count(*) AS BIGINT) AS rows_loaded FROM clean WHERE order_date = DATE '2026-03-20'"""
 
 DELIVERY_TIMELINESS = """WITH d AS (

@@ -4,7 +4,7 @@ Every value is a pure function of (seed, day, row number, field): each draw
 is an xxhash64 of those, so the same parameters give the same rows whatever
 the partitioning, and the executors generate any number of days in parallel
 from a number range. Categories, products and regions come from the
-reference lists, joined on a drawn index.
+lookup lists, joined on a drawn index.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ DUPLICATE_DIVISOR = 50
 
 _TWO_53 = float(2**53)
 
-# Reference lists are small fixed tables; they are broadcast only below this.
-MAX_REFERENCE_ROWS = 100_000
+# Lookup lists are small fixed tables; they are broadcast only below this.
+MAX_LOOKUP_ROWS = 100_000
 
 
 def _draw(seed: Column, *parts: Column) -> Column:
@@ -89,8 +89,8 @@ def _uuid4(seed: Column, row: Column, global_row: Column) -> Column:
 
 def _bounded_broadcast(df: DataFrame, what: str) -> DataFrame:
     n = df.count()
-    if n > MAX_REFERENCE_ROWS:
-        raise ValueError(f"{what} has {n} rows, more than {MAX_REFERENCE_ROWS}; it is not a reference list")
+    if n > MAX_LOOKUP_ROWS:
+        raise ValueError(f"{what} has {n} rows, more than {MAX_LOOKUP_ROWS}; it is not a lookup list")
     return F.broadcast(df)
 
 

@@ -1,5 +1,5 @@
-"""Seeding dirty raw CSV files for a range of dates (stand-in deliveries for
-backfills)."""
+"""Seeding dirty raw CSV files for a range of dates (sample deliveries
+for backfills)."""
 
 from __future__ import annotations
 
