@@ -42,8 +42,9 @@ def spread_scan(df: DataFrame) -> DataFrame:
     cluster has cores (a few small files, or one row group), so the per-row
     parsing that follows runs on every core. A large table scans into many
     more partitions than cores and is returned unchanged, with no shuffle."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access, such as Spark Connect
+        return df
+    return df.repartition(cores) if partitions < cores else df
