@@ -38,8 +38,9 @@ def seed_raw_files(
     seed: int | None = None,
 ) -> None:
     """Write one headed CSV file per date under root, in a folder named
-    sales_<date>.csv, replacing an existing file of that date (dynamic
-    partition overwrite); files of other dates stay."""
+    source_file=sales_<date>.csv, replacing an existing file of that date
+    (dynamic partition overwrite); files of other dates stay. Readers take
+    the file name from the folder."""
     (
         dirty_lines(product_catalog, sales_regions, start, end, rows, seed)
         .select(*RAW_FIELDS, "source_file")
