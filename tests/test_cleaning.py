@@ -134,3 +134,18 @@ def test_top_products_tie_at_rank_ten_and_null_product(spark):
     assert top == ["p00", "p01", "p02", "p03", "p04", "p05", "p06", "p07", "p08", "p09"]
     by_rev = [r["product"] for r in R.top_products_by_revenue(fact).collect()]
     assert by_rev[-1] is None or None not in by_rev[:9]
+
+
+def test_revenue_drop_gate(spark):
+    import datetime as dt
+
+    # A made-up daily aggregate: day 2 halves exactly, day 3 drops below half,
+    # day 5 follows a missing day.
+    rows = [(dt.date(2026, 6, d), "R", "C", 1, 1, Decimal(v)) for d, v in [(1, "100.00"), (2, "50.00"), (3, "24.99"), (5, "1.00")]]
+    agg = spark.createDataFrame(rows, "order_date date, region string, category string, orders long, units long, revenue decimal(22,2)")
+    gate = {str(r["order_date"]): (r["previous_revenue"], r["dropped"]) for r in R.revenue_drop_gate(agg).collect()}
+    assert gate == {"2026-06-01": (None, False), "2026-06-02": (Decimal("100.00"), False),
+                    "2026-06-03": (Decimal("50.00"), True), "2026-06-05": (None, False)}
+    R.fail_dropped_day(R.revenue_drop_gate(agg), "2026-06-02")
+    with pytest.raises(ValueError, match="dropped"):
+        R.fail_dropped_day(R.revenue_drop_gate(agg), "2026-06-03")

@@ -92,3 +92,5 @@ def test_jdbc_round_trip_and_day_replacement(spark):
     back = J.jdbc_scan(spark, url, "fact_sales")
     assert sorted(r["order_id"] for r in back.where("order_date = '2026-06-02'").collect()) == ["b1"]
     assert back.where("order_date = '2026-06-01'").count() == 8
+    units = J.jdbc_query(spark, url, 'SELECT SUM("quantity") AS units FROM fact_sales').first()[0]
+    assert units == back.agg(F.sum("quantity")).first()[0] == 26

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import DAY1, DAY2, LANDED_AT, golden, landed
-from tillroll.operators.quality import ConstraintViolation, NoRowsLoaded, fact_rollup_consistency
+from tillroll.operators.quality import NoRowsLoaded, fact_rollup_consistency
 from tillroll.plans import daily as D
 from tillroll.sources.warehouse import Warehouse
 

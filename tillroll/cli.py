@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     day.add_argument("--landed", required=True)
     day.add_argument("--warehouse", required=True)
     day.add_argument("--ds", required=True)
+    day.add_argument("--drop-gate", action="store_true", help="also fail when revenue fell by more than half")
 
     fill = sub.add_parser("backfill", help="load a range of days into the warehouse")
     fill.add_argument("--landed", required=True)
@@ -57,7 +58,9 @@ def main(argv: list[str] | None = None) -> int:
         regions = spark.read.parquet(f"{args.lists}/sales_regions.parquet")
         seed_raw_files(catalog, regions, args.start, args.end, args.out, args.rows, args.seed)
     elif args.command == "run-day":
-        rows = daily.run_day(Warehouse(spark, args.warehouse), spark.read.parquet(args.landed), args.ds).count()
+        rows = daily.run_day(
+            Warehouse(spark, args.warehouse), spark.read.parquet(args.landed), args.ds, drop_gate=args.drop_gate
+        ).count()
         print(f"{args.ds}: {rows} rows loaded")
     else:
         wh = Warehouse(spark, args.warehouse)

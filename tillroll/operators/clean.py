@@ -37,12 +37,6 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(latest, ["source_file", "landed_at"], "left_semi").select(*lines.columns)
 
 
-def normalise_missing(lines: DataFrame, fields: list[str] = RAW_FIELDS) -> DataFrame:
-    """Turn missing values (null, empty or an NA token) into null in the given
-    text fields; every other value stays exactly as written."""
-    return lines.withColumns({c: missing_to_null(F.col(c)) for c in fields})
-
-
 def with_dedup_key(lines: DataFrame) -> tuple[DataFrame, list[str]]:
     """lines plus the columns whose equality defines an exact copy of a line,
     and their names.
@@ -152,15 +146,9 @@ def parse_order_date(lines: DataFrame, fail_on_invalid: bool = True) -> DataFram
     return parsed.withColumn("order_date", fail_if(d.isNull(), "a kept order line has a missing or invalid order_date", d))
 
 
-def customer_number(lines: DataFrame) -> DataFrame:
-    """customer_id becomes the integer value of number text without a
-    fraction ('1234.0' is 1234), else null."""
-    return lines.withColumn("customer_id", parse_number(F.col("customer_id"))).withColumn(
-        "customer_id", _whole_int(F.col("customer_id"))
-    )
-
-
 def _whole_int(n):
+    """The int value of a parsed customer number without a fraction
+    ('1234.0' is 1234), else null."""
     whole = (n % F.lit(1.0) == F.lit(0.0)) & (n >= F.lit(-2147483648.0)) & (n <= F.lit(2147483647.0))
     return F.when(whole, n.try_cast("int"))
 

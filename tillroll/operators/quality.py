@@ -101,13 +101,6 @@ def rows_loaded_per_day(spark, clean_dates: DataFrame, start: str, end: str) ->
     )
 
 
-def fail_empty_days(per_day: DataFrame) -> None:
-    """Fail a run when any day of its range loaded zero rows."""
-    empty = [str(r["order_date"]) for r in per_day.where(F.col("failed")).select("order_date").limit(20).collect()]
-    if empty:
-        raise NoRowsLoaded("0 rows loaded for " + ", ".join(empty))
-
-
 def fact_rollup_consistency(fact: DataFrame, agg_daily: DataFrame, total_daily: DataFrame) -> DataFrame:
     """Per date in any of the three tables: lines, units and revenue of the
     fact table and of both rollups, and whether all three agree."""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.clean import latest_deliveries
 from tillroll.operators.quality import NoRowsLoaded, check_rows_loaded, rows_loaded_per_day
-from tillroll.operators.reports import build_report
+from tillroll.operators.reports import build_report, fail_dropped_day, revenue_drop_gate
 from tillroll.operators.requests import expand_run_requests
 from tillroll.operators.rollups import agg_daily_sales, total_from_daily
-from tillroll.plans.loading import Days, load_days, rows_per_staged_day
+from tillroll.plans.loading import Days, conformed_batch, load_days, load_fact_days, rows_per_staged_day, stage_batch
 from tillroll.schemas import AGG_DAILY_SCHEMA, AGG_DAILY_COLUMNS
 from tillroll.sources.warehouse import Warehouse
 
@@ -30,17 +30,29 @@ def refresh_reports(wh: Warehouse) -> str:
     return out
 
 
-def run_day(wh: Warehouse, landed: DataFrame, ds: str, loaded_at: _dt.datetime | None = None, reports: bool = True) -> DataFrame:
+def run_day(
+    wh: Warehouse,
+    landed: DataFrame,
+    ds: str,
+    loaded_at: _dt.datetime | None = None,
+    reports: bool = True,
+    drop_gate: bool = False,
+) -> DataFrame:
     """Take day ds from landed lines into the fact table and both rollups.
 
     Creates the tables if absent, stages and validates the day's conformed
     clean lines (late lines from later files included), replaces ds in the
     fact table and in both rollups, then gates on rows loaded: a day with no
     clean lines is cleared in all three tables and the run fails afterwards.
-    Finally the report datasets are refreshed. Returns the fact rows of ds.
+    With drop_gate, the run also fails when the day's revenue fell below half
+    of the previous day's. Finally the report datasets are refreshed. Returns
+    the fact rows of ds.
     """
     staged = load_days(wh, latest_deliveries(landed), Days.range(ds, ds), _stage_dir(wh, f"day-{ds}"), loaded_at)
     check_rows_loaded(staged.row_count, ds)
+    if drop_gate:
+        fail_dropped_day(revenue_drop_gate(wh.agg_daily().where(
+            F.col("order_date").between(F.date_sub(F.lit(ds).cast("date"), 1), F.lit(ds).cast("date")))), ds)
     if reports:
         refresh_reports(wh)
     return wh.filter_day(ds)
@@ -48,8 +60,6 @@ def run_day(wh: Warehouse, landed: DataFrame, ds: str, loaded_at: _dt.datetime |
 
 def load_fact(wh: Warehouse, landed: DataFrame, ds: str, loaded_at: _dt.datetime | None = None) -> int:
     """Replace day ds of the fact table only; returns the rows loaded."""
-    from tillroll.plans.loading import conformed_batch, load_fact_days, stage_batch
-
     wh.create_schema()
     days = Days.range(ds, ds)
     staged = stage_batch(conformed_batch(latest_deliveries(landed), days, loaded_at), _stage_dir(wh, f"fact-{ds}"), days)
