@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.clean import clean_sales
 from tillroll.operators.conform import conform_fact, load_time
 from tillroll.operators.quality import ConstraintViolation
-from tillroll.operators.rollups import agg_daily_sales, total_from_daily
+from tillroll.operators.rollups import agg_daily_sales, total_daily_sales
 from tillroll.schemas import FACT_COLUMNS, FACT_SCHEMA
 from tillroll.sources.warehouse import PARTITION, Warehouse, partition_days
 
@@ -112,21 +112,28 @@ def load_fact_days(wh: Warehouse, staged: StagedBatch, days: Days) -> None:
     wh.replace_days("fact_sales", staged.rows, days.all(), staged.present)
 
 
-def refresh_rollups(wh: Warehouse, days: Days, present: set[str] | None = None) -> None:
-    """Recompute both rollups for the given days from the fact table.
-
-    The daily aggregate is computed from the fact rows of those days (the
-    filter prunes to their folders) and written first; the total daily table
-    is then summed from the written aggregate, whose measures are additive.
-    A null category fails the job before the rollups change.
+def refresh_rollups(
+    wh: Warehouse,
+    days: Days,
+    present: set[str] | None = None,
+    fact_rows: DataFrame | None = None,
+) -> None:
+    """Recompute both rollups for the given days.
+
+    By default the fact rows of those days are read from the fact table (the
+    filter prunes to their folders). A load passes its staged batch instead,
+    which holds exactly the new fact rows of its days, so the tables are not
+    listed or read again. The daily aggregate is written first, then the
+    total daily table from the same rows. A null category fails the job
+    before the rollups change.
     """
-    fact_days = wh.fact().where(days.contains(F.col(PARTITION)))
-    if present is None:
-        present = partition_days(fact_days) & days.all()
-    agg = agg_daily_sales(fact_days)
+    if fact_rows is None:
+        fact_rows = wh.fact().where(days.contains(F.col(PARTITION)))
+        if present is None:
+            present = partition_days(fact_rows) & days.all()
+    agg = agg_daily_sales(fact_rows)
     wh.replace_days("agg_daily_sales", agg, days.all(), present)
-    total = total_from_daily(wh.agg_daily().where(days.contains(F.col(PARTITION))))
-    wh.replace_days("total_daily_sales", total, days.all(), present)
+    wh.replace_days("total_daily_sales", total_daily_sales(fact_rows), days.all(), present)
 
 
 def load_days(
@@ -148,7 +155,7 @@ def load_days(
         return StagedBatch(rows=wh.fact().limit(0), row_count=0, present=set())
     staged = stage_batch(conformed_batch(current_lines, days, loaded_at), stage_dir, days)
     load_fact_days(wh, staged, days)
-    refresh_rollups(wh, days, staged.present)
+    refresh_rollups(wh, days, staged.present, staged.rows)
     return staged
 
 
