@@ -149,3 +149,16 @@ def test_revenue_drop_gate(spark):
     R.fail_dropped_day(R.revenue_drop_gate(agg), "2026-06-02")
     with pytest.raises(ValueError, match="dropped"):
         R.fail_dropped_day(R.revenue_drop_gate(agg), "2026-06-03")
+
+
+def test_empty_aggregate_fails_the_report_and_notices_ad_hoc(spark):
+    from tillroll.schemas import AGG_DAILY_SCHEMA, FACT_SCHEMA
+
+    agg = spark.createDataFrame([], AGG_DAILY_SCHEMA)
+    fact = spark.createDataFrame([], FACT_SCHEMA)
+    with pytest.raises(R.EmptyAggregateError):
+        R.build_report(agg, fact)
+    notices = []
+    assert R.adhoc_analysis(agg, fact, notice=notices.append).count() == 0
+    assert len(notices) == 1
+    assert R.aggregate_rows(agg).first().asDict() == {"aggregate_rows": 0, "empty": True}
