@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import mapped
+
 #: A document needs so many words, and at most this share (in percent) of them
 #: may lie in three-word windows that occur more than once.
 LEAST_WORDS, MOST_REPEATED = 50, 50
@@ -125,8 +127,7 @@ def line_cleaned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             columns = [pa.array([r[k] for r in rows], _ARROW[t]) for k, t in enumerate(_RESULTS.values())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *_RESULTS])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(
-        judged, "doc_id long, " + ", ".join(f"{n} {t}" for n, t in _RESULTS.items())
+    return mapped(docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col), judged, "doc_id long, " + ", ".join(f"{n} {t}" for n, t in _RESULTS.items())
     )
 
 
@@ -145,5 +146,5 @@ def kept_documents(docs: DataFrame, text_col: str = "text", length_col: str | No
             columns[place] = pa.array([r[clean] for r in rows if r[kept]], batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
 
-    clean = docs.mapInArrow(passing, docs.schema)
+    clean = mapped(docs, passing, docs.schema)
     return clean.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType)) if length_col else clean

@@ -30,13 +30,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.tables import partitions, stored
+from tillroll.llm.tables import mapped, partitions, stored
 
 WORDS = 5
 #: Two sets are linked from this similarity on, in percent.
 SIMILAR = 80
 #: Shingles that a task holds before it passes them on; bounds its memory.
-HELD = 3_000_000
+HELD = 1_500_000
 #: Parts of the hash space in which the suffix filter compares two sets.
 SPREAD = 8
 
@@ -47,7 +47,7 @@ class _WordHashes(dict):
     """64-bit hashes of words, remembered up to a bound."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -89,8 +89,7 @@ def shingle_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             sizes, ids = pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), sizes, ids], ["doc_id", "n_shingles", "set_id"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(
-        count, "doc_id long, n_shingles long, set_id long"
+    return mapped(docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col), count, "doc_id long, n_shingles long, set_id long"
     )
 
 
@@ -148,7 +147,7 @@ def shared_shingles(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return pa.table({"set_id": sets[df > 1], "token": tokens[df > 1]})
 
     return (
-        docs.select(text_col).mapInArrow(posted, "part int, gaps binary, at binary, sets array<long>")
+        mapped(docs.select(text_col), posted, "part int, gaps binary, at binary, sets array<long>")
         .groupBy("part").applyInArrow(frequent, "set_id long, token long")
     )
 

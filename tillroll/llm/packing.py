@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import numbered, partitions, stored
+from tillroll.llm.tables import mapped, numbered, partitions, stored
 from tillroll.llm.tokens import text_encoder
 
 #: Fillings of one sequence that the search looks at before it takes the best.
@@ -45,8 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int,
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+    return mapped(docs.select(F.col(id_col).cast("long"), text_col), cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
     )
 
 

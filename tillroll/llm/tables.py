@@ -3,14 +3,18 @@ gapless numbering without bringing a whole group into one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tillroll.session import new_work_dir
 
+#: Texts that a Python worker is handed at a time.
+BATCH = 1_000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """The rows of df, written once as a table in the shared checkpoint folder
@@ -25,6 +29,15 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def mapped(docs: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """docs.mapInArrow for rows that hold whole texts: it lowers the session's
+    batch size to BATCH rows, as batches of 10,000 long texts fill executors."""
+    size, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", docs.sparkSession.conf
+    if not 0 < int(conf.get(size)) <= BATCH:
+        conf.set(size, str(BATCH))
+    return docs.mapInArrow(function, schema)
+
+
 def numbered(df: DataFrame, keys: Sequence[str], lane: Column, order: Sequence[Column], name: str) -> DataFrame:
     """Adds column `name`: the rows of each key numbered from 0 without gaps.
 

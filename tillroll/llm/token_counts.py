@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.tables import mapped
 from tillroll.llm.tokens import PRE_TOKENS, text_encoder
 
 _SPLIT = regex.compile(PRE_TOKENS)
@@ -124,6 +125,5 @@ def counted(docs: DataFrame, tokenizer_file: str, edits: Callable[[str], list[Ed
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names)
 
     names = ["doc_id", "n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded"]
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(
-        count, ", ".join(f"{n} long" for n in names)
+    return mapped(docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col), count, ", ".join(f"{n} long" for n in names)
     )

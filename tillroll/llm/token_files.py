@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillroll.llm.tables import partitions
+from tillroll.llm.tables import mapped, partitions
 from tillroll.llm.tokens import text_encoder
 
 #: Tokens after which a block is closed; bounds a task's memory.
@@ -122,7 +122,7 @@ def write_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange(partitions(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(blocks, FILE_SCHEMA).write.parquet(path)
+    mapped(ordered, blocks, FILE_SCHEMA).write.parquet(path)
 
 
 def _block(part: int, block: int, before: int, doc_ids: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
@@ -154,7 +154,8 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
                 full = expansions(row["first_symbol"], np.frombuffer(row["rules"], "<u4").reshape(-1, 2))
                 ids = expand(np.frombuffer(row["symbols"], "<u4"), row["first_symbol"], full)
                 ends = np.cumsum(row["lengths"]).tolist()

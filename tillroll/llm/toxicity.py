@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import mapped, stored
 
 #: Labelled documents that a chain is trained on at most, chosen by a hash of
 #: their id; this bounds what the driver holds, whatever the corpus.
@@ -76,8 +76,10 @@ def trained(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_co
     targets = [f"_y{i}" for i in range(len(categories))]
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
     rows = stored(
-        texts.select(F.col("_id").cast("long").alias("_id"), *targets, "_text")
-        .mapInArrow(signed, "_id long, " + ", ".join(f"{t} int" for t in targets) + ", signs array<string>"),
+        mapped(
+            texts.select(F.col("_id").cast("long").alias("_id"), *targets, "_text"), signed,
+            "_id long, " + ", ".join(f"{t} int" for t in targets) + ", signs array<string>",
+        ),
         "labelled-signs",
     )
     totals = rows.agg(F.count(F.lit(1)), *[F.sum(t) for t in targets]).first()
@@ -149,8 +151,7 @@ def scored(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *names])
 
     names = [f"p_{c}" for c in chain.categories]
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(
-        score, "doc_id long, " + ", ".join(f"`{n}` double" for n in names)
+    return mapped(docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col), score, "doc_id long, " + ", ".join(f"`{n}` double" for n in names)
     )
 
 
@@ -163,4 +164,4 @@ def without_toxic(docs: DataFrame, chain: Chain, limit: float, text_col: str = "
         for batch in batches:
             yield batch.filter(pa.array([chain.probabilities(t.as_py())[-1] < limit for t in batch.column(place)], pa.bool_()))
 
-    return docs.mapInArrow(passing, docs.schema)
+    return mapped(docs, passing, docs.schema)
