@@ -94,3 +94,26 @@ def test_jdbc_round_trip_and_day_replacement(spark):
     assert back.where("order_date = '2026-06-01'").count() == 8
     units = J.jdbc_query(spark, url, 'SELECT SUM("quantity") AS units FROM fact_sales').first()[0]
     assert units == back.agg(F.sum("quantity")).first()[0] == 26
+
+
+HEADER = ",".join(RAW_FIELDS)
+
+
+def test_csv_binds_fields_by_the_first_record_of_every_file(spark, tmp_path):
+    # Made-up deliveries: another name case and a space in the name, a repeated
+    # header line among the data, and many extra columns before the ten fields.
+    line = "o{},2026-06-01,1000,Ann,Lakeshore,Home,Lamp,1,2.5,0\n"
+    _write(str(tmp_path / "in" / "sales_a b.CSV"), HEADER + "\n" + line.format(1) + HEADER + "\n" + line.format(2))
+    extra = ",".join(f"x{i}" for i in range(90))
+    _write(str(tmp_path / "in" / "sales_wide.csv"), f"{extra},{HEADER}\n" + "," * 90 + line.format(3))
+    rows = CSV.read_delivered_csv(spark, str(tmp_path / "in")).collect()
+    assert sorted((r.order_id, r.source_file) for r in rows) == [
+        ("o1", "sales_a b.CSV"), ("o2", "sales_a b.CSV"), ("o3", "sales_wide.csv"), ("order_id", "sales_a b.CSV"),
+    ]
+    assert {r.discount for r in rows} == {"0", "discount"}
+
+
+def test_csv_without_one_of_the_fields_fails_even_without_data(spark, tmp_path):
+    _write(str(tmp_path / "in" / "sales_x.csv"), HEADER.replace(",discount", "") + "\n")
+    with pytest.raises(ValueError, match="discount"):
+        CSV.read_delivered_csv(spark, str(tmp_path / "in"))

@@ -7,9 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import DAY1, DAY2, LANDED_AT, golden, landed
-from tillroll.operators.quality import NoRowsLoaded, fact_rollup_consistency
+from fixtures import DAY1, DAY2, LANDED_AT, golden, landed, raw_row
+from tillroll.operators.quality import ConstraintViolation, NoRowsLoaded, fact_rollup_consistency
+from tillroll.operators.rollups import agg_daily_sales
 from tillroll.plans import daily as D
+from tillroll.plans.loading import Days, refresh_rollups
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -123,3 +125,34 @@ def test_rebuild_rollups_from_fact(spark, workdir):
     rebuilt = sorted(map(tuple, D.rebuild_rollups(wh).collect()))
     assert len(rebuilt) == 7
     assert sum(r[5] for r in rebuilt) == Decimal("2614.12")
+
+
+def test_refreshing_a_cleared_day_empties_only_the_rollup_named(spark, workdir):
+    wh, _ = _loaded(spark, workdir)
+    total = wh.total_daily().count()
+    wh.clear_day("fact_sales", "2026-06-01")
+    refresh_rollups(wh, Days.range("2026-06-01", "2026-06-01"), tables=("agg_daily_sales",))
+    assert {str(r.order_date) for r in wh.agg_daily().collect()} == {"2026-06-02"}
+    assert wh.total_daily().count() == total
+
+
+def _without_category(spark):
+    return landed(spark, [raw_row(order_id="n1", order_date="2026-06-01", category=None)])
+
+
+def test_the_fact_table_accepts_a_null_category_and_rollups_reject_it(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    assert D.load_fact(wh, _without_category(spark), "2026-06-01") == 1
+    for read in ("orders", "category"):
+        with pytest.raises(Exception, match="null category"):
+            agg_daily_sales(wh.fact()).select(read).collect()
+    with pytest.raises(ConstraintViolation):
+        D.run_day(Warehouse(spark, workdir + "-day"), _without_category(spark), "2026-06-01")
+
+
+def test_a_backfill_restarted_with_larger_chunks_loads_every_day(spark, workdir):
+    whole, parts = Warehouse(spark, workdir + "-whole"), Warehouse(spark, workdir + "-parts")
+    D.resumable_backfill(whole, golden(spark), "2026-06-01", "2026-06-02")
+    assert not D.resumable_backfill(parts, golden(spark), "2026-06-01", "2026-06-02", chunk_days=1, max_chunks=1)
+    assert D.resumable_backfill(parts, golden(spark), "2026-06-01", "2026-06-02", chunk_days=31)
+    assert _state(parts) == _state(whole)

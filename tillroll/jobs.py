@@ -23,13 +23,12 @@ from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
 from tillroll.operators import rollups as A
 from tillroll.operators.conform import conform_fact as _conform, load_time
-from tillroll.operators.heavy_hitters import approx_top_products as _approx_top
 from tillroll.operators.requests import expand_run_requests as _expand
 from tillroll.plans import daily as D
 from tillroll.plans.loading import Days, refresh_rollups
 from tillroll.plans.seed import seed_raw_files as seed_files
 from tillroll.schemas import FACT_COLUMNS, LANDED_COLUMNS
-from tillroll.session import new_work_dir, read_table, spread_scan
+from tillroll.session import new_work_dir, read_table
 from tillroll.sources import csv as CSV
 from tillroll.sources import staging as S
 from tillroll.sources.warehouse import Warehouse
@@ -42,7 +41,7 @@ GENERATE_START, GENERATE_END = "2026-06-01", "2026-06-07"
 # ---- inputs -----------------------------------------------------------------
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, tables_dir, "order_lines_raw"))
+    return read_table(spark, tables_dir, "order_lines_raw")
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +168,10 @@ def daily_sales_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _approx_top(_conformed(spark, tables_dir))
+    """Units are summed exactly: the aggregate combines before its shuffle and
+    spills to disk, so its memory is bounded whatever the number of products."""
+    top = R.top_products_by_quantity(_conformed(spark, tables_dir))
+    return top.select("product", F.col("quantity").alias("units_estimate"))
 
 
 def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,14 +284,14 @@ def load_fact(spark: SparkSession, tables_dir: str, ds: str = DEFAULT_DAY) -> Da
 def refresh_agg_daily(spark: SparkSession, tables_dir: str, ds: str = DEFAULT_DAY) -> DataFrame:
     wh = warehouse_from_fact_lines(spark, tables_dir, "refresh-agg")
     D.load_fact(wh, _landed(spark, tables_dir), ds)
-    refresh_rollups(wh, Days.range(ds, ds))
+    refresh_rollups(wh, Days.range(ds, ds), tables=("agg_daily_sales",))
     return wh.agg_daily()
 
 
 def refresh_total_daily(spark: SparkSession, tables_dir: str, ds: str = DEFAULT_DAY) -> DataFrame:
     wh = warehouse_from_fact_lines(spark, tables_dir, "refresh-total")
     D.load_fact(wh, _landed(spark, tables_dir), ds)
-    refresh_rollups(wh, Days.range(ds, ds))
+    refresh_rollups(wh, Days.range(ds, ds), tables=("total_daily_sales",))
     return wh.total_daily()
 
 

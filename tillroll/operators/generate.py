@@ -46,9 +46,6 @@ DUPLICATE_DIVISOR = 50
 
 _TWO_53 = float(2**53)
 
-# Lookup lists are small fixed tables; they are broadcast only below this.
-MAX_LOOKUP_ROWS = 100_000
-
 
 def _draw(seed: Column, *parts: Column) -> Column:
     return F.xxhash64(seed, *parts)
@@ -87,13 +84,6 @@ def _uuid4(seed: Column, row: Column, global_row: Column) -> Column:
     )
 
 
-def _bounded_broadcast(df: DataFrame, what: str) -> DataFrame:
-    n = df.count()
-    if n > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{what} has {n} rows, more than {MAX_LOOKUP_ROWS}; it is not a lookup list")
-    return F.broadcast(df)
-
-
 def generate_sales(
     product_catalog: DataFrame,
     sales_regions: DataFrame,
@@ -123,12 +113,8 @@ def generate_sales(
         "_prod_idx", F.row_number().over(Window.partitionBy("category").orderBy("product")) - 1
     )
     per_cat = products.groupBy("category").agg(F.count(F.lit(1)).alias("_n_prod"))
-    categories = _bounded_broadcast(categories.join(per_cat, "category"), "product_catalog")
-    products = _bounded_broadcast(products, "product_catalog")
-    regions = _bounded_broadcast(
-        sales_regions.select("region").withColumn("_reg_idx", F.row_number().over(Window.orderBy("region")) - 1),
-        "sales_regions",
-    )
+    categories = categories.join(per_cat, "category")
+    regions = sales_regions.select("region").withColumn("_reg_idx", F.row_number().over(Window.orderBy("region")) - 1)
     n_cat = categories.count()
     n_reg = regions.count()
 

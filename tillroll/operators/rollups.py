@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import fail_if
 from tillroll.schemas import AGG_DAILY_COLUMNS, TOTAL_DAILY_COLUMNS
 
+
 def _measures():
     return [
         F.count(F.lit(1)).alias("orders"),
@@ -26,10 +27,8 @@ def agg_daily_sales(fact: DataFrame, fail_on_null_category: bool = True) -> Data
     category. A null category fails the job, since it cannot be a rollup key."""
     grouped = fact.groupBy("order_date", "region", "category").agg(*_measures())
     if fail_on_null_category:
-        grouped = grouped.withColumn(
-            "category",
-            fail_if(F.col("category").isNull(), "a fact row has a null category", F.col("category")),
-        )
+        # As a filter the check stays in the plan when no one reads the category.
+        grouped = grouped.where(fail_if(F.col("category").isNull(), "a fact row has a null category", F.lit(True)))
     return grouped.select(*AGG_DAILY_COLUMNS)
 
 

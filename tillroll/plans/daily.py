@@ -62,7 +62,7 @@ def load_fact(wh: Warehouse, landed: DataFrame, ds: str, loaded_at: _dt.datetime
     """Replace day ds of the fact table only; returns the rows loaded."""
     wh.create_schema()
     days = Days.range(ds, ds)
-    staged = stage_batch(conformed_batch(latest_deliveries(landed), days, loaded_at), _stage_dir(wh, f"fact-{ds}"), days)
+    staged = stage_batch(conformed_batch(latest_deliveries(landed), days, loaded_at), _stage_dir(wh, f"fact-{ds}"), days, for_rollups=False)
     load_fact_days(wh, staged, days)
     return staged.row_count
 
@@ -142,19 +142,20 @@ def resumable_backfill(
     schema = "range_key string, generation int, chunk_start string, chunk_end string, done_at timestamp"
     try:
         history = spark.read.schema(schema).parquet(log).where(F.col("range_key") == key)
-        records = history.select("generation", "chunk_start").collect()
+        records = history.select("generation", "chunk_start", "chunk_end").collect()
     except Exception:  # no log yet
         records = []
     generations = {r["generation"] for r in records}
     finished_generations = {r["generation"] for r in records if r["chunk_start"] == "complete"}
     open_generations = sorted(generations - finished_generations)
     generation = open_generations[-1] if open_generations else max(generations, default=0) + 1
-    done = {r["chunk_start"] for r in records if r["generation"] == generation}
+    # Finished days, whatever the chunk size of the attempt that loaded them.
+    done = set().union(*[Days.range(r["chunk_start"], r["chunk_end"]).all() for r in records if r["generation"] == generation])
 
     current = latest_deliveries(landed)
     processed = 0
     for c_start, c_end in _chunks(start, end, chunk_days) if start <= end else []:
-        if c_start in done:
+        if Days.range(c_start, c_end).all() <= done:
             continue
         if max_chunks is not None and processed >= max_chunks:
             return False

@@ -11,7 +11,7 @@ cleaning plan runs once, and every later step reads the staged files.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -22,7 +22,7 @@ from tillroll.operators.conform import conform_fact, load_time
 from tillroll.operators.quality import ConstraintViolation
 from tillroll.operators.rollups import agg_daily_sales, total_daily_sales
 from tillroll.schemas import FACT_COLUMNS, FACT_SCHEMA
-from tillroll.sources.warehouse import PARTITION, Warehouse, partition_days
+from tillroll.sources.warehouse import PARTITION, Warehouse
 
 
 @dataclass(frozen=True)
@@ -73,13 +73,14 @@ def conformed_batch(current_lines: DataFrame, days: Days, loaded_at: _dt.datetim
     return conform_fact(clean.where(days.contains(F.col("order_date"))), load_time(loaded_at))
 
 
-def stage_batch(batch: DataFrame, stage_dir: str, days: Days | None = None) -> StagedBatch:
+def stage_batch(batch: DataFrame, stage_dir: str, days: Days | None = None, for_rollups: bool = True) -> StagedBatch:
     """Write a conformed batch to staging and validate it.
 
     The counters are observed during the staging write itself, so validation
-    costs no extra pass. A null order_date or category, or a row dated
-    outside the load's days, raises ConstraintViolation; nothing in the
-    warehouse has changed at that point.
+    costs no extra pass. A null order_date, or a row dated outside the load's
+    days, raises ConstraintViolation, and so does a null category when the
+    batch also goes into the rollups (the fact table accepts it). Nothing in
+    the warehouse has changed at that point.
     """
     spark = batch.sparkSession
     outside = F.lit(False) if days is None else ~F.coalesce(days.contains(F.col(PARTITION)), F.lit(False))
@@ -99,11 +100,14 @@ def stage_batch(batch: DataFrame, stage_dir: str, days: Days | None = None) -> S
         .parquet(stage_dir)
     )
     m = obs.get
-    problems = {k: m[k] for k in ("null_date", "null_category", "outside_days") if m[k]}
+    checks = ["null_date", "outside_days", *(["null_category"] if for_rollups else [])]
+    problems = {k: m[k] for k in checks if m[k]}
     if problems:
         raise ConstraintViolation(f"batch rejected before loading: {problems}")
     staged = spark.read.schema(FACT_SCHEMA).parquet(stage_dir).select(*FACT_COLUMNS)
-    return StagedBatch(rows=staged, row_count=int(m["rows"]), present=partition_days(staged) if m["rows"] else set())
+    # Counted from what was written: an observed count can include rerun tasks.
+    per_day = {r[PARTITION].isoformat(): r["count"] for r in staged.groupBy(PARTITION).count().collect()}
+    return StagedBatch(rows=staged, row_count=sum(per_day.values()), present=set(per_day))
 
 
 def load_fact_days(wh: Warehouse, staged: StagedBatch, days: Days) -> None:
@@ -117,8 +121,10 @@ def refresh_rollups(
     days: Days,
     present: set[str] | None = None,
     fact_rows: DataFrame | None = None,
+    tables: Sequence[str] = ("agg_daily_sales", "total_daily_sales"),
 ) -> None:
-    """Recompute both rollups for the given days.
+    """Recompute the rollups (tables) for the given days; a day without fact
+    rows leaves them.
 
     By default the fact rows of those days are read from the fact table (the
     filter prunes to their folders). A load passes its staged batch instead,
@@ -130,10 +136,11 @@ def refresh_rollups(
     if fact_rows is None:
         fact_rows = wh.fact().where(days.contains(F.col(PARTITION)))
         if present is None:
-            present = partition_days(fact_rows) & days.all()
-    agg = agg_daily_sales(fact_rows)
-    wh.replace_days("agg_daily_sales", agg, days.all(), present)
-    wh.replace_days("total_daily_sales", total_daily_sales(fact_rows), days.all(), present)
+            # From the rows, as a cleared day can still have an empty file.
+            present = {r[PARTITION].isoformat() for r in fact_rows.select(PARTITION).distinct().collect()}
+    rollups = {"agg_daily_sales": agg_daily_sales, "total_daily_sales": total_daily_sales}
+    for table in tables:
+        wh.replace_days(table, rollups[table](fact_rows), days.all(), present)
 
 
 def load_days(

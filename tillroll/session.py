@@ -3,11 +3,13 @@
 Work that must outlive a task (staging, the warehouse of a run, progress
 logs, stream checkpoints) goes under the shared folder the cluster names in
 spark.checkpoint.dir, which every executor can reach. Only when that setting is
-absent (a local session, as in tests) is a fresh local folder used.
+absent, and everything runs on this machine (a local session, as in tests), is
+a fresh local folder used; a cluster without a shared folder is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -16,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a fresh local folder
-    only when the session has none."""
+    only when a session on one machine has none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tillroll-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -36,15 +40,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table, stored as <tables_dir>/<name>.parquet."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin an input whose scan yields fewer partitions than the
-    cluster has cores (a few small files, or one row group), so the per-row
-    parsing that follows runs on every core. A large table scans into many
-    more partitions than cores and is returned unchanged, with no shuffle."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access, such as Spark Connect
-        return df
-    return df.repartition(cores) if partitions < cores else df
