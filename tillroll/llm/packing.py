@@ -9,7 +9,7 @@ then every document finds its place from its number among those of its length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -72,18 +72,31 @@ def packed(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def fillings(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+Fillings = list[tuple[tuple[int, ...], int]]
+
+
+def fillings(counts: dict[int, int], capacity: int) -> Fillings:
     """Fillings (lengths in one sequence) and how often each is used, so that
     every length is used as often as counts says.
 
-    Bin completion: the largest remaining length opens a sequence, and the best
-    of its undominated completions is used as often as the counts allow."""
+    The incumbent is packed by best fit. Bin completion replaces it if it needs
+    fewer sequences, and isn't tried where none could be saved."""
+    needed = lambda used: sum(times for _, times in used)
+    incumbent = completed(counts, capacity, best_fit)
+    if needed(incumbent) == -(-sum(n * c for n, c in counts.items()) // capacity):
+        return incumbent
+    return min(incumbent, completed(counts, capacity, best_completion), key=needed)
+
+
+def completed(counts: dict[int, int], capacity: int, complete: Callable[[dict[int, int], int], tuple[int, ...]]) -> Fillings:
+    """Fillings that each open with the largest remaining length and that
+    `complete` fills up, used as often as the counts allow."""
     left = {n: c for n, c in counts.items() if c > 0}
     result = []
     while left:
         largest = max(left)
         left[largest] -= 1
-        rest = best_completion(left, capacity - largest)
+        rest = complete(left, capacity - largest)
         left[largest] += 1
         filling = (largest, *rest)
         times = min(left[n] // filling.count(n) for n in set(filling))
@@ -94,12 +107,21 @@ def fillings(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...
     return result
 
 
+def best_fit(left: dict[int, int], room: int) -> tuple[int, ...]:
+    """The largest length that fits, again and again."""
+    taken: list[int] = []
+    for n in sorted(left, reverse=True):
+        times = min(left[n], room // n)
+        taken += [n] * times
+        room -= n * times
+    return tuple(taken)
+
+
 def best_completion(left: dict[int, int], room: int) -> tuple[int, ...]:
     """The lengths that fill `room` with the least waste.
 
-    Branch and bound over lengths in falling order. The incumbent starts as the
-    best fit: the largest length that fits, again and again. A branch ends when
-    even the lengths still allowed cannot waste less than the incumbent. Fillings
+    Branch and bound over lengths in falling order. A branch ends when even all
+    lengths it may still use cannot waste less than the best so far. Fillings
     with fewer, larger lengths come first and stay on equal waste: they dominate,
     as small lengths are easier to place later."""
     sizes = sorted((n for n, c in left.items() if c and n <= room), reverse=True)
