@@ -1,12 +1,12 @@
 """Token ids, files, packing and counts against the tokenizer libraries."""
 
-import hashlib
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -119,11 +119,19 @@ def test_counts_follow_edits(docs, no_docs, texts, tokenizers):
 def test_byte_pairs_as_the_library_has_them(docs, no_docs, texts, tokenizers):
     ranks = byte_pair.read_ranks(os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
-    found = byte_pair.encoded(docs, ranks)
-    rows = found.select("doc_id", "ids", byte_pair.decoded(found.ids, ranks).alias("bytes")).collect()
-    for r in rows:
-        text = texts[r.doc_id] or ""
-        assert r.ids == ",".join(map(str, library.encode_ordinary(text)))
-        assert hashlib.sha256(r.bytes).digest() == hashlib.sha256(text.encode()).digest()
-    assert len(rows) == len(texts)
+    for held in (byte_pair.FREQUENT_WORDS, 20, 0):
+        rows = byte_pair.decoded(byte_pair.encoded(docs, ranks, held=held), ranks).collect()
+        for r in rows:
+            text = texts[r.doc_id] or ""
+            ids = library.encode_ordinary(text)
+            assert (r.ids, r.n_tokens) == (",".join(map(str, ids)), len(ids))
+            assert bytes(r.bytes) == text.encode()
+        assert len(rows) == len(texts)
     assert byte_pair.encoded(no_docs, ranks).count() == 0
+
+
+def test_stretches_keep_words_whole():
+    library, draw = regex.compile(PRE_TOKENS), random.Random(6)
+    for _ in range(5000):
+        text = "".join(draw.choice([" ", " ", "\n", "\u00a0", "a", "é", "1", "'s", "'", "!"]) for _ in range(9))
+        assert [w for s in byte_pair.stretches(text) for w in byte_pair.words_of(s)] == library.findall(text)

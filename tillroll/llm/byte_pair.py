@@ -1,33 +1,41 @@
-"""Byte-level BPE in Spark's own functions: encoding folds ranked merges over
-the bytes of a word, decoding concatenates the bytes of tokens.
+"""Byte-level BPE: encoding folds ranked merges over the bytes of each distinct
+word, decoding concatenates the bytes of tokens.
 
-Bytes are written as the characters of the same number, so that words and
-tokens are strings. The merge ranks are a literal in the plan: an array of small
-maps, each holding the tokens whose checksum falls on its place.
-
-The most frequent words of the corpus are encoded once and kept as a second
-literal of the same form; their number is bounded, so it doesn't grow with the
-corpus. Other words are encoded where they occur, and come out the same.
+The fold runs in Spark's higher-order functions, once for each distinct word of the
+corpus, with the merges as a literal in the plan. Tasks then put the ids of the
+words in place of the texts. They hold the ids of the most frequent words, a bounded
+number; those of a document's other words are joined to it.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import zlib
-
-from pyspark.sql import Column, DataFrame
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from functools import lru_cache
+
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import mapped, stored
 from tillroll.llm.tokens import PRE_TOKENS
 
-#: Frequent words that are encoded once.
-FREQUENT_WORDS = 60_000
-#: Maps that a literal is spread over.
-PLACES = 16_384
-#: The rank of what isn't a token; above all ranks.
-NO_TOKEN = 2**31 - 1
+#: Frequent words whose ids every task holds, at most.
+FREQUENT_WORDS = 200_000
+#: Lists that the literal of merges is spread over; a prime.
+PLACES = 49_999
+#: The rank of a pair that doesn't merge; above all ranks.
+NO_MERGE = 2**31 - 1
+#: Split stretches of text that a worker remembers.
+REMEMBERED = 200_000
+
+# Python counts more characters as white space than Unicode does.
+_WORDS = regex.compile(PRE_TOKENS.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+_WIDE_SPACE, _SINGLE_SPACE = re.compile(r" \s|\s "), re.compile(r"(?<=\S) (?=\S)")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,74 +44,147 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def _literal(entries: dict[str, int] | dict[str, str], kind: str) -> str:
-    """SQL of an array of maps that holds the entries; the optimizer turns it
-    into a constant."""
-    places: list[dict] = [{} for _ in range(PLACES)]
-    for key, value in entries.items():
-        places[zlib.crc32(key.encode()) % PLACES][key] = value
-    text = json.dumps(places, separators=(",", ":"), ensure_ascii=True).replace("\\", "\\\\").replace("'", "\\'")
-    return f"from_json('{text}', 'array<map<string,{kind}>>')"
+def stretches(text: str) -> list[str]:
+    """The text cut before single spaces, where a word always begins. Stretches
+    recur, so that few of them need the word pattern."""
+    first, *others = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+    return [first, *(" " + s for s in others)]
 
 
-def _find(table: str, key: str) -> str:
-    """SQL that looks a string up in such a literal; null if it isn't there."""
-    return f"element_at(element_at({table}, cast(crc32(cast({key} AS binary)) % {PLACES} AS int) + 1), {key})"
+@lru_cache(REMEMBERED)
+def words_of(stretch: str) -> tuple[str, ...]:
+    """The words (pre-tokens) of a stretch."""
+    return tuple(_WORDS.findall(stretch))
 
 
-def as_bytes(text: Column) -> Column:
-    """The UTF-8 bytes of a text as characters of the same numbers."""
-    return F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")
+def _merges(ranks: dict[bytes, int]) -> str:
+    """SQL of the merges: lists of a pair's key and the id it merges to, each
+    behind NO_MERGE. A key is above all ids."""
+    places = [[NO_MERGE] for _ in range(PLACES)]
+    for token, rank in ranks.items():
+        for i in range(1, len(token)):
+            left, right = ranks.get(token[:i]), ranks.get(token[i:])
+            if left is not None and right is not None:
+                key = (left + 1) * 65_536 + right
+                places[key % PLACES] += [key, rank]
+    return f"from_json('{json.dumps(places)}', 'array<array<bigint>>')"
+
 
+def folded(word: str, ranks: dict[bytes, int]) -> str:
+    """SQL for the ids of a word (a column of text) as decimals joined by commas.
 
-def encoded_word(word: str, ranks: str) -> str:
-    """SQL for the ids of a word (a column name) as decimals joined by commas.
+    The fold keeps the word's ids and, for each two neighbours, the id they would
+    merge to, which is also the merge's rank. Each step merges the leftmost pair
+    of the lowest rank and looks up the two pairs that this changes."""
+    none = "cast(array() AS array<bigint>)"
+    single = f"from_json('{json.dumps([ranks[bytes([b])] for b in range(256)])}', 'array<bigint>')"
+
+    def merge(left: str, right: str) -> str:
+        key = f"(({left} + 1) * 65536 + {right})"
+        place = f"get(merges, cast({key} % {PLACES} AS int))"
+        return f"get({place}, cast(array_position({place}, {key}) AS int))"
 
-    The fold keeps the word's parts and, for each two neighbours, the rank of
-    the token they would make. Each step merges the leftmost pair of the lowest
-    rank and looks up the two pairs that this changes."""
-    rank = lambda key: f"coalesce({_find(ranks, key)}, {NO_TOKEN})"
-    merged = "concat(s.p[at - 1], s.p[at])"
     step = f"""transform(array(cast(array_position(s.r, array_min(s.r)) AS int)), at -> named_struct(
-        'p', concat(slice(s.p, 1, at - 1), array({merged}), slice(s.p, at + 2, size(s.p))),
+        'p', concat(slice(s.p, 1, at - 1), array(s.r[at - 1]), slice(s.p, at + 2, size(s.p))),
         'r', concat(
             slice(s.r, 1, greatest(at - 2, 0)),
-            if(at > 1, array({rank(f"concat(s.p[at - 2], {merged})")}), cast(array() AS array<int>)),
-            if(at + 1 < size(s.p), array({rank(f"concat({merged}, s.p[at + 1])")}), cast(array() AS array<int>)),
+            if(at > 1, array({merge("s.p[at - 2]", "s.r[at - 1]")}), {none}),
+            if(at + 1 < size(s.p), array({merge("s.r[at - 1]", "s.p[at + 1]")}), {none}),
             slice(s.r, at + 2, size(s.r)))))[0]"""
-    parts = f"""transform(array(split({word}, '')), p -> named_struct('p', p, 'r',
-        transform(sequence(1, length({word}) - 1), i -> {rank("concat(p[i - 1], p[i])")})))[0]"""
-    folded = f"""aggregate(sequence(2, length({word})), {parts},
-        (s, i) -> if(coalesce(array_min(s.r), {NO_TOKEN}) = {NO_TOKEN}, s, {step}),
-        s -> array_join(transform(s.p, t -> cast({_find(ranks, "t")} AS string)), ','))"""
-    return f"coalesce(cast({_find(ranks, word)} AS string), {folded})"
-
-
-def pre_tokens(text: Column) -> Column:
-    """The pre-tokens of a text, each as a string of its bytes."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit("(?U)" + PRE_TOKENS), F.lit(0))
-    return F.transform(found, as_bytes)
-
-
-def encoded(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of docs: doc_id and ids, the text's token ids as decimals joined
-    by commas. A null or empty text has no ids, an empty string."""
-    spark = docs.sparkSession
-    table = _literal({token.decode("latin-1"): rank for token, rank in ranks.items()}, "int")
-    words = docs.select(F.explode(pre_tokens(F.col(text_col))).alias("word"))
-    frequent = stored(words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word"), "frequent-words")
-    known = {r.word: r.ids for r in frequent.repartition(spark.sparkContext.defaultParallelism).selectExpr("word", f"{encoded_word('word', table)} AS ids").collect()}
-    word_ids = f"transform(words, w -> coalesce({_find(_literal(known, 'string'), 'w')}, {encoded_word('w', table)}))"
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), pre_tokens(F.col(text_col)).alias("words")).selectExpr(
-        "doc_id", f"array_join({word_ids}, ',') AS ids"
+    singles = f"transform(split(decode(encode({word}, 'UTF-8'), 'ISO-8859-1'), ''), c -> get({single}, ascii(c)))"
+    start = f"""transform(array({singles}), p -> named_struct('p', p, 'r',
+        if(size(p) < 2, {none}, transform(sequence(1, greatest(size(p) - 1, 1)), i -> {merge("p[i - 1]", "p[i]")}))))[0]"""
+    return f"""transform(array({_merges(ranks)}), merges -> aggregate(sequence(1, octet_length({word})), {start},
+        (s, i) -> if(coalesce(array_min(s.r), {NO_MERGE}) = {NO_MERGE}, s, {step}), s -> array_join(s.p, ',')))[0]"""
+
+
+def encoded_words(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+    """word, n (its occurrences) and ids of each distinct word of the texts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in batch.column(0):
+                found.update(stretches(text.as_py() or ""))
+            words = defaultdict(int)
+            for stretch, n in found.items():
+                for word in words_of(stretch):
+                    words[word] += n
+            yield pa.record_batch([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
+
+    words = mapped(docs.select(text_col), counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    tokens = docs.sparkSession.createDataFrame([(bytearray(t), r) for t, r in ranks.items()], "token binary, rank int")
+    whole = words.join(tokens, F.encode("word", "UTF-8") == F.col("token"), "left")
+    return stored(whole.selectExpr("word", "n", f"coalesce(cast(rank AS string), {folded('word', ranks)}) AS ids"), "word-ids")
+
+
+def frequent(words: DataFrame, most: int) -> DataFrame:
+    """The words of the highest counts, `most` at most. Words of about the same
+    count are taken or left together."""
+    level = F.floor(F.log2("n") * 16)
+    least, taken = None, 0
+    for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row.level
+    return words.where(level >= F.lit(least).cast("long"))
+
+
+def encoded(
+    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", held: int = FREQUENT_WORDS
+) -> DataFrame:
+    """Per row of docs: doc_id, n_tokens and ids, the text's token ids as decimals
+    joined by commas. A null or empty text has no ids, an empty string. Tasks hold
+    the ids of `held` frequent words; the result doesn't depend on it."""
+    words = encoded_words(docs, ranks, text_col)
+    known = {r.word: r.ids for r in frequent(words, held).select("word", "ids").collect()}
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = texts.withColumn("part", F.xxhash64("doc_id", "text"))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing = lru_cache(REMEMBERED)(lambda stretch: [w for w in words_of(stretch) if w not in known])
+        for batch in batches:
+            parts, found = [], []
+            for part, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                new = {w for stretch in set(stretches(text.as_py() or "")) for w in missing(stretch)}
+                parts += [part] * len(new)
+                found += new
+            yield pa.record_batch([pa.array(parts, pa.int64()), pa.array(found, pa.string())], ["part", "word"])
+
+    def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(REMEMBERED)
+        def common(stretch: str) -> str | None:
+            ids = [known.get(w) for w in words_of(stretch)]
+            return None if None in ids else ",".join(ids)
+
+        for batch in batches:
+            ids = []
+            for text, rare in zip(batch.column(1), batch.column(2)):
+                own = dict(rare.as_py() or ())
+                found = (
+                    common(s) or ",".join(known.get(w) or own[w] for w in words_of(s)) for s in stretches(text.as_py() or "")
+                )
+                ids.append(",".join(filter(None, found)))
+            counts = pa.array([i.count(",") + 1 if i else 0 for i in ids], pa.int64())
+            yield pa.record_batch([batch.column(0), counts, pa.array(ids, pa.string())], ["doc_id", "n_tokens", "ids"])
+
+    rare = (
+        mapped(texts.select("part", "text"), others, "part long, word string").distinct()
+        .join(words.select("word", "ids"), "word")
+        .groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("word", "ids"))).alias("rare"))
     )
+    whole = texts.join(rare.hint("shuffle_hash"), "part", "left").select("doc_id", "text", "rare")
+    return mapped(whole, replaced, "doc_id long, n_tokens long, ids string")
 
 
-def decoded(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """The bytes behind ids (decimals joined by commas)."""
-    tokens = [""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token.decode("latin-1")
-    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<string>")
-    numbers = F.filter(F.split(ids, ","), lambda i: i != "")
-    return F.encode(F.array_join(F.transform(numbers, lambda i: F.get(pieces, i.cast("int"))), ""), "ISO-8859-1")
+def decoded(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """rows of `encoded` with column `bytes`, the bytes behind their ids."""
+    pieces = {str(rank): token for token, rank in ranks.items()} | {"": b""}
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [b"".join(map(pieces.__getitem__, ids.as_py().split(","))) for ids in batch.column("ids")]
+            yield batch.append_column("bytes", pa.array(found, pa.binary()))
+
+    return mapped(rows, joined, "doc_id long, n_tokens long, ids string, bytes binary")

@@ -66,12 +66,11 @@ def token_file_contents(spark: SparkSession, tables: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """doc_id, n_tokens, and digests of the ids and of the bytes they decode to."""
     ranks = byte_pair.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    ids = F.col("ids")
-    return byte_pair.encoded(read_table(spark, tables, "documents"), ranks).select(
-        "doc_id",
-        F.when(ids == "", 0).otherwise(F.length(ids) - F.length(F.translate(ids, ",", "")) + 1).cast("long").alias("n_tokens"),
-        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_pair.decoded(ids, ranks), 256).alias("decoded_sha256"),
+    ids = byte_pair.encoded(read_table(spark, tables, "documents"), ranks)
+    return byte_pair.decoded(ids, ranks).select(
+        "doc_id", "n_tokens",
+        F.sha2(F.col("ids").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
     )
 
 
