@@ -74,3 +74,15 @@ def test_duplicates_per_file(spark, small_tables):
     assert len(copies) == 6 and all(r["count"] == 2 for r in copies)
     again = dirty_lines(catalog, regions, "2026-06-01", "2026-06-03", rows=120)
     assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_copies_are_spread_among_the_lines(spark):
+    lines = spark.createDataFrame(
+        [tuple([str(i)] + ["x"] * 9 + ["one.csv"]) for i in range(500)], ", ".join(f"{c} string" for c in G.RAW_FIELDS + ["source_file"])
+    )
+    seen, places = set(), []
+    for place, row in enumerate(G.inject_duplicates(lines).collect()):
+        if row in seen:
+            places.append(place)
+        seen.add(row)
+    assert len(places) == 10 and min(places) < 400

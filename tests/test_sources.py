@@ -74,7 +74,7 @@ def test_staging_replaces_one_date_and_scans_ranges(spark, workdir):
     assert S.parquet_scan(spark, workdir, "2026-06-03", "2026-06-09").count() == 0
 
 
-def test_jdbc_round_trip_and_day_replacement(spark):
+def test_jdbc_round_trip_and_day_replacement(spark, monkeypatch):
     import uuid
 
     from fixtures import golden
@@ -86,6 +86,8 @@ def test_jdbc_round_trip_and_day_replacement(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     fact = conform_fact(clean_current_sales(golden(spark)))
     fact.write.format("jdbc").options(url=url, dbtable="fact_sales").mode("overwrite").save()
+    monkeypatch.setattr(J, "SLICE_ROWS", 1)
+    assert J.jdbc_scan(spark, url, "fact_sales").rdd.getNumPartitions() == 2
     back = J.jdbc_scan(spark, url, "fact_sales", num_partitions=3)
     assert back.count() == 10 and back.schema["unit_price"].dataType.simpleString() == "decimal(10,2)"
     J.jdbc_sink(fact.where("order_id = 'b1'"), url, "fact_sales", "2026-06-02")

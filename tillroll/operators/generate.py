@@ -230,4 +230,5 @@ def inject_duplicates(lines: DataFrame, group: str = "source_file", seed: int =
     chosen = whole.unionByName(partial).select(*cols)
     both = lines.select(*cols).withColumn("_copy", F.lit(0)).unionByName(chosen.withColumn("_copy", F.lit(1)))
     order = F.xxhash64(s, F.lit("order"), F.col("_copy"), *[F.col(c) for c in cols])
-    return both.sortWithinPartitions(order).select(*cols)
+    # Dealt out by the hash as well as sorted by it, so that copies don't stay behind the lines.
+    return both.repartition(order).sortWithinPartitions(order).select(*cols)
