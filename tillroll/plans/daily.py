@@ -130,9 +130,9 @@ def resumable_backfill(
     the warehouse (an atomic file commit). A new attempt with the same range
     reads the log and skips finished chunks; a chunk stopped mid-way is done
     again, which is safe because each day's content depends only on the
-    landed lines and every write replaces whole days. Each day's files are
-    swapped in at job commit, so a stop leaves a day either fully old or
-    fully new. max_chunks bounds the chunks one attempt processes. Returns
+    landed lines and every write replaces whole days. A stop
+    while a write commits can leave days of that chunk without rows until the
+    next attempt has loaded them. max_chunks bounds the chunks one attempt processes. Returns
     True when the whole range is done; the log then records completion, so
     a later backfill of the same range starts afresh.
     """

@@ -10,8 +10,9 @@ overwriting its folder with an empty file, because a dynamic overwrite would
 leave such a day untouched.
 
 Writes are committed by Spark's file committer: new files are written to a
-staging area and moved into place at job commit, so a failed or stopped job
-leaves the previous content of every day it had not committed.
+staging area and moved into place at job commit. A job that fails before its
+commit leaves every day as it was; one stopped during the commit can leave a day
+without rows until it is loaded again.
 """
 
 from __future__ import annotations
