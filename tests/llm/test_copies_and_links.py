@@ -72,8 +72,15 @@ def test_shards_are_even_and_keep_links(spark):
     assert sorted(map(len, shards.values())) in ([125] * 5 + [126] * 3,)
     assert all(sorted(s) == list(range(len(s))) for s in shards.values())
     cuts = {r.link: r for r in cut_links(placed).collect()}
-    assert sum(r.n_shards == 1 for r in cuts.values()) >= 20
-    assert cuts["hot"].n_rows == 300
+    assert {k for k, r in cuts.items() if r.n_shards > 1} == {"hot"}
+    assert (cuts["hot"].n_rows, cuts["hot"].n_shards) == (300, 3)
     empty = spark.createDataFrame([], "id long, link string")
     assert balanced_shards(empty, 8).count() == 0
     assert Counter(r.shard for r in balanced_shards(empty.unionByName(placed.select("id", F.lit(None).cast("string").alias("link"))), 4).collect()).keys() == {0, 1, 2, 3}
+
+
+def test_a_third_of_all_rows_takes_no_more_shards_than_it_fills(spark):
+    rows = [(i, "hot" if i < 320 else f"g{i % 200}" if i < 720 else None) for i in range(960)]
+    cuts = {r.link: r.n_shards for r in cut_links(balanced_shards(spark.createDataFrame(rows, "id long, link string"), 16)).collect()}
+    assert cuts.pop("hot") == 6
+    assert len(cuts) == 200 and set(cuts.values()) == {1}

@@ -1,10 +1,12 @@
 """Even shards that keep linked documents together: balanced label propagation.
 
-Documents start in shards of equal row counts. In each round a linked document
-wishes to move to the shard where most of its neighbours are. Moves are swaps:
-a document leaves a shard only when another one takes its place, either one
-that wishes the opposite or one without links, which may live anywhere. Row
-counts therefore never change, whatever the links look like.
+Documents start in shards of equal row counts, and every group of linked
+documents takes the shard where most of its rows are. All members of a group are
+neighbours, so they agree after one round. Groups are admitted from the largest
+on. One that finds its shard full goes on to the next with room for it; only a
+group that no shard has room for is split, over as few of them as possible.
+Documents without links may live anywhere and fill the places that stay open, so
+the shards keep their row counts, whatever the links look like.
 """
 
 from __future__ import annotations
@@ -15,81 +17,93 @@ from pyspark.sql import functions as F
 from tillroll.llm.tables import numbered, partitions, stored
 
 
-def balanced_shards(nodes: DataFrame, shards: int, rounds: int = 4) -> DataFrame:
+def balanced_shards(nodes: DataFrame, shards: int) -> DataFrame:
     """nodes with columns shard (0 to shards - 1) and slot (from 0 without gaps
     in each shard). The shards' row counts differ by one at most.
 
     nodes: `id`, a unique long, and `link`, a value that linked rows share; a
     null link stands for no links. Rows of one link that exceed a shard's size
-    spread over as many shards as they need. At most `rounds` rounds are run,
-    fewer once no document moves. An empty table gives no rows."""
+    spread over as many shards as they need. An empty table gives no rows."""
     spark = nodes.sparkSession
     lanes = partitions(spark)
-    by_id = F.pmod(F.xxhash64("id"), F.lit(lanes))
-    # Neighbours lie in adjacent lanes, and a large group in several of them.
-    by_link = F.pmod(F.xxhash64("link"), F.lit(lanes)) * 8 + F.pmod(F.xxhash64("id"), F.lit(8))
-
-    linked = nodes.where("link IS NOT NULL").groupBy("link").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("link", F.lit(True).alias("linked"))
-    start = nodes.join(linked, "link", "left").withColumn("_all", F.lit(0))
-    start = stored(start.withColumn("linked", F.coalesce("linked", F.lit(False))), "shard-links")
-    placed = numbered(start, ["_all"], by_id, [F.xxhash64("id"), "id"], "_n")
-    placed = stored(placed.withColumn("shard", (F.col("_n") % shards).cast("int")).drop("_n", "_all"), "shards")
-
-    for _ in range(rounds):
-        moved = _swapped(placed, shards, by_id, by_link)
-        if moved is None:
-            break
-        placed = moved
-    return numbered(placed, ["shard"], by_id, [F.xxhash64("id"), "id"], "slot").drop("linked")
-
-
-def _swapped(placed: DataFrame, shards: int, by_id, by_link) -> DataFrame | None:
-    """placed after one round of swaps; None if no document can move."""
-    votes = placed.where("linked").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("_votes"))
+    by_id, order = F.pmod(F.xxhash64("id"), F.lit(lanes)), [F.xxhash64("id"), "id"]
+
+    start = numbered(stored(nodes.withColumn("_all", F.lit(0)), "shard-links"), ["_all"], by_id, order, "_n")
+    start = stored(start.withColumn("_home", (F.col("_n") % shards).cast("int")).drop("_n", "_all"), "shards")
+    votes = start.where("link IS NOT NULL").groupBy("link", "_home").agg(F.count(F.lit(1)).alias("_votes"))
     # Ties go to a shard that depends on the link, so that groups spread evenly.
-    strongest = F.max_by("shard", F.struct("_votes", F.xxhash64("link", "shard")))
-    wishes = (
-        placed.where("linked").join(votes.groupBy("link").agg(strongest.alias("to")), "link")
-        .where("shard != to")
-    )
-    wished = wishes.groupBy("shard", "to").agg(F.count(F.lit(1)).alias("n")).collect()
-    free = placed.where("NOT linked").groupBy("shard").agg(F.count(F.lit(1)).alias("n")).collect()
-    moves, fillers = _quotas({(r.shard, r.to): r.n for r in wished}, {r.shard: r.n for r in free}, shards)
-    if not moves:
-        return None
-
-    spark = placed.sparkSession
-    quota = F.broadcast(spark.createDataFrame([(s, t, n) for (s, t), n in moves.items()], "shard int, to int, quota long"))
-    movers = (
-        numbered(wishes, ["shard", "to"], by_link, ["link", "id"], "_n").join(quota, ["shard", "to"])
-        .where("_n < quota").select("id", "to")
+    strongest = F.max_by("_home", F.struct("_votes", F.xxhash64("link", "_home")))
+    groups = stored(votes.groupBy("link").agg(strongest.alias("_home"), F.sum("_votes").alias("_size")).where("_size > 1"), "shard-groups")
+
+    # Groups of one home and size are alike: their numbers decide where they go.
+    kinds = {(r._home, r._size): r["count"] for r in groups.groupBy("_home", "_size").count().collect()}
+    rows = start.count()
+    targets, parts = _admitted(kinds, [rows // shards + (s < rows % shards) for s in range(shards)])
+    targets = F.broadcast(spark.createDataFrame(targets, "_home int, _size long, _first long, _last long, shard int, _pool int"))
+    parts = F.broadcast(spark.createDataFrame(parts, "_pool int, _first long, _last long, shard int"))
+    by_link = F.pmod(F.xxhash64("link"), F.lit(lanes))
+    found = (
+        numbered(groups, ["_home", "_size"], by_link, ["link"], "_n").join(targets, ["_home", "_size"])
+        .where("_n >= _first AND _n < _last").select("link", "shard", "_pool")
     )
-    if fillers:
-        places = F.broadcast(spark.createDataFrame(fillers, "shard int, to int, first long, last long"))
-        singles = numbered(placed.where("NOT linked"), ["shard"], by_id, [F.xxhash64("id"), "id"], "_n")
-        movers = movers.unionByName(
-            singles.join(places, "shard").where("_n >= first AND _n < last").select("id", "to")
-        )
-    moved = placed.join(movers, "id", "left").withColumn("shard", F.coalesce("to", "shard")).drop("to")
-    return stored(moved, "shards")
-
-
-def _quotas(wished: dict, free: dict, shards: int) -> tuple[dict, list]:
-    """How many documents move between each two shards, and which numbers of
-    the unlinked documents of a shard fill the places that stay open."""
-    moves, fillers = {}, []
-    for t in range(shards):
-        used, most = 0, free.get(t, 0)
-        for s in range(shards):
-            wish = wished.get((s, t), 0)
-            back = min(wish, wished.get((t, s), 0))
-            fill = min(wish - back, most - used)
-            if fill:
-                fillers.append((t, s, used, used + fill))
-                used += fill
-            if back + fill:
-                moves[(s, t)] = back + fill
-    return moves, fillers
+    placed = stored(start.drop("_home").join(found, "link", "left"), "shards")
+    pooled = placed.where("shard IS NULL").drop("shard").withColumn("_pool", F.coalesce("_pool", F.lit(0)))
+    dealt = numbered(pooled, ["_pool"], by_id, order, "_n").join(parts, "_pool").where("_n >= _first AND _n < _last")
+    columns = [*nodes.columns, "shard"]
+    placed = stored(placed.where("shard IS NOT NULL").select(columns).unionByName(dealt.select(columns)), "shards")
+    return numbered(placed, ["shard"], by_id, order, "slot")
+
+
+def _admitted(kinds: dict[tuple[int, int], int], sizes: list[int]) -> tuple[list, list]:
+    """Where groups go, given how many there are of each (home, size).
+
+    Targets: (home, size, first and last number among these groups, shard, pool).
+    A group without a shard is a pool of rows that is split; pool 0 are the rows
+    without links. Parts: (pool, first and last number among its rows, shard).
+
+    Groups stay at home if they can, unless looking for the tightest shard each
+    time cuts fewer rows off."""
+    plans = [_plan(kinds, list(sizes), at_home) for at_home in (True, False)]
+    return min(plans, key=lambda plan: plan[2])[:2]
+
+
+def _plan(kinds: dict, room: list[int], at_home: bool) -> tuple[list, list, int]:
+    """Targets and parts, see _admitted, and how many rows lie outside the
+    largest part of their group."""
+    targets, parts, cut = [], [], 0
+
+    def tightest(n: int) -> int | None:
+        return min((s for s, free in enumerate(room) if free >= n), key=room.__getitem__, default=None)
+
+    def split(pool: int, n: int) -> int:
+        first, largest = 0, 0
+        while first < n:
+            shard = tightest(n - first)
+            if shard is None:
+                shard = max(range(len(room)), key=room.__getitem__)
+            taken = min(n - first, room[shard])
+            parts.append((pool, first, first + taken, shard))
+            room[shard] -= taken
+            first, largest = first + taken, max(largest, taken)
+        return n - largest
+
+    pools = 0
+    for (home, n), count in sorted(kinds.items(), key=lambda kind: (-kind[0][1], kind[0][0])):
+        first = 0
+        while first < count:
+            shard = home if at_home and room[home] >= n else tightest(n)
+            if shard is None:
+                pools += 1
+                targets.append((home, n, first, first + 1, None, pools))
+                cut += split(pools, n)
+                first += 1
+            else:
+                last = min(count, first + room[shard] // n)
+                targets.append((home, n, first, last, shard, None))
+                room[shard] -= n * (last - first)
+                first = last
+    split(0, sum(room))
+    return targets, parts, cut
 
 
 def cut_links(placed: DataFrame) -> DataFrame:
