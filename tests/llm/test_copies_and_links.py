@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
 from tillroll.llm.exact_copies import copy_groups, without_copies
-from tillroll.llm.near_duplicates import near_duplicates, one_of_each
+from tillroll.llm.near_duplicates import link_counts, near_duplicates, one_of_each
 from tillroll.llm.sharding import balanced_shards, cut_links
 
 
@@ -51,12 +51,24 @@ def test_near_duplicates_equal_all_pairs(docs, no_docs, texts):
     ]
     expected = smallest_reachable(range(len(texts)), links)
     found = near_duplicates(docs).collect()
-    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(sets[i]), c) for i, c in expected.items()}
+    n_links = Counter(i for link in links for i in link)
+    assert {tuple(r) for r in found} == {(i, len(sets[i]), n_links[i], c) for i, c in expected.items()}
     assert len(set(expected.values())) < len(texts) - 12
     assert {r.doc_id for r in one_of_each(docs).collect()} == set(expected.values())
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_links_are_counted_once_however_a_component_is_dealt_out(spark):
+    # Windows over a row of numbers: near ones are similar, all are one component.
+    sets = [(i, list(range(i, i + 40 + i % 3)), 40 + i % 3, 1 + i % 2) for i in range(60)]
+    similar = lambda a, b: 100 * len({*a} & {*b}) >= 80 * len({*a} | {*b})
+    expected = {(i, sum(d for j, b, _, d in sets if i != j and similar(a, b))) for i, a, _, _ in sets}
+    table = spark.createDataFrame(sets, "set_id long, tokens array<long>, n long, copies long")
+    together = table.select("set_id", F.lit(0).cast("long").alias("component"))
+    for block in (1, 7, 1000):
+        assert {tuple(r) for r in link_counts(table, together, block).collect()} == expected
+
+
 def test_components_of_a_path_and_a_ring(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -14,6 +14,8 @@ filter:
 3. This is done twice. First every prefix shingle links its documents to one
    hub. Then only documents still in different components are paired, so a
    group of many near copies doesn't produce all its pairs.
+4. To count links, the sets of each component are compared with each other, in
+   blocks, so that a large component spreads over many tasks.
 
 Sets are identified by 64-bit hashes, so equal sets are one from the start.
 """
@@ -37,6 +39,10 @@ WORDS = 5
 SIMILAR = 80
 #: Shingles that a task holds before it passes them on; bounds its memory.
 HELD = 1_500_000
+#: Sets of a component that are compared in one task with as many others.
+BLOCK = 1_000
+#: Entries of the tables that a task compares sets in; bounds its memory.
+ENTRIES = 4_000_000
 #: Parts of the hash space in which the suffix filter compares two sets.
 SPREAD = 8
 
@@ -185,17 +191,24 @@ def _may_link(a: str, b: str) -> Column:
     return length & (after >= common) & (apart <= both - 2 * common)
 
 
-def linked_sets(counts: DataFrame, shared: DataFrame) -> DataFrame:
-    """Links that connect every component of similar sets: a, b (set ids).
+def sets_to_compare(counts: DataFrame, shared: DataFrame) -> DataFrame:
+    """The sets that consist of shared shingles for the most part: set_id,
+    tokens (see shared_shingles), n (all its shingles) and copies (documents).
 
-    counts: set_id and n_shingles, shared: see shared_shingles. Not every link
-    inside a component is listed, but no component falls apart."""
-    sizes = counts.where("n_shingles > 0").groupBy("set_id").agg(F.max("n_shingles").alias("n"))
+    counts: set_id and n_shingles per document, shared: see shared_shingles."""
+    sizes = counts.where("n_shingles > 0").groupBy("set_id").agg(F.max("n_shingles").alias("n"), F.count(F.lit(1)).alias("copies"))
     sets = (
         shared.groupBy("set_id").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .join(sizes, "set_id").where(100 * F.size("tokens") >= SIMILAR * F.col("n"))
     )
-    sets = stored(sets, "shingle-sets")
+    return stored(sets, "shingle-sets")
+
+
+def linked_sets(sets: DataFrame) -> DataFrame:
+    """Links that connect every component of similar sets: a, b (set ids).
+
+    sets: see sets_to_compare. Not every link inside a component is listed, but
+    no component falls apart."""
     tokens = F.col("tokens")
     spread = {f"s{k}": F.expr(f"size(filter(tokens, t -> pmod(t, {SPREAD}) = {k}))") for k in range(SPREAD)}
     own = F.col("n") - F.size(tokens)
@@ -247,29 +260,106 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(links.select("a", "b"), "links")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of docs: doc_id, n_shingles and component_id, the smallest
-    doc_id that links lead to, its own included.
+def link_counts(sets: DataFrame, together: DataFrame, block: int = BLOCK) -> DataFrame:
+    """set_id and links, the documents of other sets that each set links to.
+
+    sets: see sets_to_compare, together: the set_id and component of all linked
+    sets. A component is dealt into blocks of about `block` sets, and every two
+    blocks meet in one cell. All pairs are compared, each in one cell."""
+    members = sets.join(together, "set_id")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / block, F.sum("n") / HELD)).alias("_blocks")
+    large = members.groupBy("component").agg(blocks).where("_blocks > 1")
+    count = F.coalesce("_blocks", F.lit(1))
+    cells = (
+        members.join(F.broadcast(large), "component", "left")
+        .withColumn("_own", F.pmod(F.xxhash64("set_id"), count))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+        .select("component", F.least("_own", "_other").alias("_a"), F.greatest("_own", "_other").alias("_b"), "_own", "set_id", "n", "copies", "tokens")
+        .repartition("component", "_a", "_b").sortWithinPartitions("component", "_a", "_b")
+    )
 
-    A text without words has no shingles and links with nothing, so it is its
-    own component. Ids are taken to be unique; repeated rows get a row each."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, cell = [], None
+        for batch in batches:
+            keys = list(zip(*(batch.column(k).to_pylist() for k in range(3))))
+            starts = [k for k, key in enumerate(keys) if not k or key != keys[k - 1]]
+            done = []
+            for start, end in zip(starts, [*starts[1:], len(keys)]):
+                if held and keys[start] != cell:
+                    done.append(_cell_links(held))
+                    held = []
+                held.append(batch.slice(start, end - start))
+                cell = keys[start]
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*done)], ["set_id", "links"])
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _cell_links(held)], ["set_id", "links"])
+
+    return mapped(cells, counted, "set_id long, links long").groupBy("set_id").agg(F.sum("links").alias("links"))
+
+
+def _cell_links(parts: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of a cell and how many documents of its other block each links
+    to, or of its own block where a block meets itself."""
+    a, b = parts[0].column(1)[0].as_py(), parts[0].column(2)[0].as_py()
+    own, ids, n, copies = (np.concatenate([p.column(k).to_numpy() for p in parts]) for k in range(3, 7))
+    tokens = np.concatenate([p.column(7).flatten().to_numpy() for p in parts])
+    sizes = np.concatenate([p.column(7).value_lengths().to_numpy() for p in parts])
+    left, right = np.flatnonzero(own == a), np.flatnonzero(own == b)
+
+    _, codes, times = np.unique(tokens, return_inverse=True, return_counts=True)
+    met = times > 1
+    rows, codes = np.repeat(np.arange(len(ids)), sizes)[met[codes]], (np.cumsum(met) - 1)[codes[met[codes]]]
+    common, width = np.zeros((len(left), len(right)), np.float32), max(1, ENTRIES // len(ids))
+    for start in range(0, int(met.sum()), width):
+        inside = (codes >= start) & (codes < start + width)
+        table = np.zeros((len(ids), min(width, int(met.sum()) - start)), np.float32)
+        table[rows[inside], codes[inside] - start] = 1
+        common += table[left] @ table[right].T
+    linked = 100 * common.astype(np.int64) >= SIMILAR * (n[left][:, None] + n[right] - common.astype(np.int64))
+
+    links = np.zeros(len(ids), np.int64)
+    if a == b:
+        np.fill_diagonal(linked, False)
+    else:
+        links[right] = copies[left] @ linked
+    links[left] = linked @ copies[right]
+    return ids, links
+
+
+def _components(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """shingle_counts with component_id; sets_to_compare; and the set_id and
+    component of all linked sets."""
     counts = stored(shingle_counts(docs, id_col, text_col), "shingle-counts")
-    links = linked_sets(counts, shared_shingles(docs, text_col))
+    sets = sets_to_compare(counts, shared_shingles(docs, text_col))
+    together = components(linked_sets(sets)).withColumnRenamed("node", "set_id")
     first = counts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("_first"))
-    placed = (
-        first.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
+    placed = first.join(together, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.groupBy("component").agg(F.min("_first").alias("component_id"))
     named = placed.join(smallest, "component").select("set_id", "component_id")
-    return (
-        counts.join(named, "set_id", "left")
-        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+    return counts.join(named, "set_id", "left").withColumn("component_id", component), sets, together
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of docs: doc_id, n_shingles, n_links, the number of other
+    documents that are similar enough, and component_id, the smallest doc_id
+    that links lead to, its own included.
+
+    A text without words has no shingles and links with nothing, so it is its
+    own component. Ids are taken to be unique; repeated rows get a row each."""
+    found, sets, together = _components(docs, id_col, text_col)
+    copies = found.where("n_shingles > 0").groupBy("set_id").agg((F.count(F.lit(1)) - 1).alias("_copies"))
+    links = copies.join(link_counts(sets, together), "set_id", "left").select(
+        "set_id", (F.col("_copies") + F.coalesce("links", F.lit(0))).alias("n_links")
+    ).where("n_links > 0")
+    return found.join(links, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id"
     )
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of docs that stay when each component keeps its smallest id."""
-    found = near_duplicates(docs, id_col, text_col)
+    found, _, _ = _components(docs, id_col, text_col)
     dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")

@@ -38,8 +38,8 @@ TOXIC_FROM = 0.5
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    """doc_id, n_shingles and component_id, the smallest id of the documents
-    that near-duplicate links connect."""
+    """doc_id, n_shingles, n_links, the number of its near duplicates, and
+    component_id, the smallest id of the documents that such links connect."""
     return near.near_duplicates(read_table(spark, tables, "documents"))
 
 
