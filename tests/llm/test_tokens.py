@@ -97,6 +97,14 @@ def test_fillings_use_every_length_and_no_more_than_best_fit():
         assert sum(t for _, t in packing.fillings(counts, 1024)) <= best_fit(counts)
 
 
+def test_fillings_go_back_to_save_sequences():
+    lengths = [524, 481, 443, 400, 377, 301, 247, 199, 100]
+    for times in (1, 7, 1000):
+        found = packing.fillings(dict.fromkeys(lengths, times), 1024)
+        assert sum(t for _, t in found) == 3 * times
+        assert sum((Counter({n: t * f.count(n) for n in f}) for f, t in found), Counter()) == dict.fromkeys(lengths, times)
+
+
 def test_counts_follow_edits(docs, no_docs, texts, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     expected = {(i, len(ids) - 1) for i, ids in enumerate(file_ids(tokenizers, texts, 0))}

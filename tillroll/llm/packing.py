@@ -9,7 +9,7 @@ then every document finds its place from its number among those of its length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.tables import mapped, numbered, partitions, stored
 from tillroll.llm.tokens import text_encoder
 
-#: Fillings of one sequence that the search looks at before it takes the best.
-SEARCHED = 2_000
+#: Steps after which the search gives up a number of sequences and tries a larger
+#: one. Finding the fewest can take exponential time.
+STEPS = 3_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -75,73 +76,117 @@ def packed(pieces: DataFrame, capacity: int) -> DataFrame:
 Fillings = list[tuple[tuple[int, ...], int]]
 
 
-def fillings(counts: dict[int, int], capacity: int) -> Fillings:
+def fillings(counts: dict[int, int], capacity: int, steps: int = STEPS) -> Fillings:
     """Fillings (lengths in one sequence) and how often each is used, so that
     every length is used as often as counts says.
 
-    The incumbent is packed by best fit. Bin completion replaces it if it needs
-    fewer sequences, and isn't tried where none could be saved."""
-    needed = lambda used: sum(times for _, times in used)
-    incumbent = completed(counts, capacity, best_fit)
-    if needed(incumbent) == -(-sum(n * c for n, c in counts.items()) // capacity):
-        return incumbent
-    return min(incumbent, completed(counts, capacity, best_completion), key=needed)
+    The first packing is by best fit. While it needs more sequences than all
+    tokens fill, a search tries to get by with that number, then with more."""
+    left = {n: c for n, c in counts.items() if c > 0}
+    best = best_fit(left, capacity)
+    fewest, least = sum(times for _, times in best), -(-sum(n * c for n, c in left.items()) // capacity)
+    extra = 0
+    while least + extra < fewest:
+        found = packed_into(left, capacity, least + extra, steps)
+        if found:
+            return found
+        extra = 2 * extra + 1
+    return best
 
 
-def completed(counts: dict[int, int], capacity: int, complete: Callable[[dict[int, int], int], tuple[int, ...]]) -> Fillings:
-    """Fillings that each open with the largest remaining length and that
-    `complete` fills up, used as often as the counts allow."""
-    left = {n: c for n, c in counts.items() if c > 0}
-    result = []
+def packed_into(counts: dict[int, int], capacity: int, sequences: int, steps: int) -> Fillings | None:
+    """Fillings for at most so many sequences; None if none are found.
+
+    Branch and bound: each step uses one filling for the largest remaining
+    length, and goes back to another when the waste so far is too much."""
+    left, path = dict(counts), []
+    spare = sequences * capacity - sum(n * c for n, c in left.items())
+    branches = [choices(left, capacity, spare)]
+    while branches and steps:
+        filling, times = next(branches[-1], (None, 0))
+        if filling is None:
+            branches.pop()
+            if path:
+                filling, times = path.pop()
+                spare += times * (capacity - sum(filling))
+                for n in filling:
+                    left[n] += times
+            continue
+        steps -= 1
+        if times:
+            path.append((filling, times))
+            spare -= times * (capacity - sum(filling))
+            for n in filling:
+                left[n] -= times
+            if not any(left.values()):
+                return path
+            branches.append(choices(left, capacity, spare))
+    return None
+
+
+def best_fit(counts: dict[int, int], capacity: int) -> Fillings:
+    """Fillings that each take the largest length that fits, again and again."""
+    left, result = dict(counts), []
     while left:
-        largest = max(left)
-        left[largest] -= 1
-        rest = complete(left, capacity - largest)
-        left[largest] += 1
-        filling = (largest, *rest)
+        room, filling = capacity, []
+        for n in sorted(left, reverse=True):
+            taken = min(left[n], room // n)
+            filling += [n] * taken
+            room -= n * taken
         times = min(left[n] // filling.count(n) for n in set(filling))
-        result.append((filling, times))
+        result.append((tuple(filling), times))
         for n in filling:
             left[n] -= times
         left = {n: c for n, c in left.items() if c}
     return result
 
 
-def best_fit(left: dict[int, int], room: int) -> tuple[int, ...]:
-    """The largest length that fits, again and again."""
-    taken: list[int] = []
-    for n in sorted(left, reverse=True):
-        times = min(left[n], room // n)
-        taken += [n] * times
-        room -= n * times
-    return tuple(taken)
+def choices(counts: dict[int, int], capacity: int, spare: int) -> Iterator[tuple[tuple[int, ...], int]]:
+    """The fillings that hold the largest length and waste `spare` tokens at
+    most, from the least waste on: first used as often as possible, then once.
 
-
-def best_completion(left: dict[int, int], room: int) -> tuple[int, ...]:
-    """The lengths that fill `room` with the least waste.
-
-    Branch and bound over lengths in falling order. A branch ends when even all
-    lengths it may still use cannot waste less than the best so far. Fillings
-    with fewer, larger lengths come first and stay on equal waste: they dominate,
-    as small lengths are easier to place later."""
+    Dominated fillings are listed as used 0 times. In them an unused length fits
+    into the waste or in place of a smaller one, which never costs a sequence."""
+    left = {n: c for n, c in counts.items() if c}
+    largest = max(left)
+    room = capacity - largest
+    left[largest] -= 1
     sizes = sorted((n for n, c in left.items() if c and n <= room), reverse=True)
-    # What all lengths from here on hold together.
-    held = np.cumsum([n * left[n] for n in reversed(sizes)])[::-1].tolist() if sizes else []
-    waste, best, looked = room + 1, (), 0
-    branches = [(0, room, ())]
-    while branches and waste and looked < SEARCHED:
-        at, free, taken = branches.pop()
-        looked += 1
-        if free < waste:
-            waste, best = free, taken
-        longer = []
-        for i in range(at, len(sizes)):
-            if free - held[i] >= waste:
-                break
-            if sizes[i] <= free and taken.count(sizes[i]) < left[sizes[i]]:
-                longer.append((i, free - sizes[i], (*taken, sizes[i])))
-        branches += reversed(longer)
-    return best
+    # Bit k of reach[i] tells whether lengths from sizes[i] on can add up to k.
+    reach = [1]
+    for n in reversed(sizes):
+        sums, copies, step = reach[-1], min(left[n], room // n), 1
+        while copies:
+            step = min(step, copies)
+            sums |= sums << (n * step)
+            copies -= step
+            step *= 2
+        reach.append(sums & ((2 << room) - 1))
+    reach.reverse()
+
+    def exactly(at: int, need: int, taken: tuple[int, ...]) -> Iterator[tuple[int, ...]]:
+        if not need:
+            yield taken
+        while need and reach[at] >> need & 1 and at < len(sizes):
+            n = sizes[at]
+            at += 1
+            for times in range(min(left[n], need // n), 0, -1):
+                if reach[at] >> (need - times * n) & 1:
+                    yield from exactly(at, need - times * n, taken + (n,) * times)
+
+    for once in (False, True):
+        for waste in range(min(spare, room) + 1):
+            for rest in exactly(0, room - waste, ()):
+                unused = [n for n in sizes if left[n] > rest.count(n)] if waste else []
+                if any(0 < c - n <= waste for c in unused for n in {0, *rest}):
+                    yield (largest, *rest), 0
+                    continue
+                filling = (largest, *rest)
+                most = min((left[n] + (n == largest)) // filling.count(n) for n in set(filling))
+                if waste:
+                    most = min(most, spare // waste)
+                if not once or most > 1:
+                    yield filling, 1 if once else most
 
 
 def places(used: Sequence[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int]]:
