@@ -1,6 +1,7 @@
 """URL rules, line rules and the toxicity chain."""
 
 import random
+import textwrap
 from collections import Counter
 
 from tillroll.llm import line_rules, toxicity, url_rules
@@ -48,6 +49,17 @@ def test_line_rules_and_counts(docs, no_docs, texts):
     assert line_rules.judge("a a a a " * 40)[5:7] == (True, False)
 
 
+def test_wrapped_text_and_other_scripts_stay_whole():
+    prose = " ".join(" ".join(f"word{15 * i + k}" for k in range(15)) + "." for i in range(20))
+    wrapped = textwrap.fill(prose, 60)
+    assert line_rules.judge(wrapped)[6:] == (True, 0, 0.0, wrapped)
+    for end in "।۔":
+        text = "\n".join(f"क{i} ख{i} ग{i} घ{i} च{i} छ{i} ज{i}{end}" for i in range(12))
+        assert line_rules.judge(text)[6:8] == (True, 0)
+    junk = "Click here for more news and offers from all our many partners today"
+    assert line_rules.judge(f"{junk}\n" + prose.replace(". ", ".\n"))[6:8] == (True, 1)
+
+
 def test_kept_documents_lose_failing_lines_only(spark):
     prose = "\n".join(f"Line {i} tells something new about place {i * 7} and time {i * 11}." for i in range(9))
     rows = [(1, f"{prose}\nAll rights reserved.", 0), (2, "short", 5), (3, None, 0)]

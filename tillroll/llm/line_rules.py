@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ MOST_LOST = 0.3
 _SPACE = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 
-_SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)\]]*(?=\s|$)")
+_SENTENCE_END = regex.compile(r"[\p{Sentence_Terminal}…][\"'”’»)\]]*(?=\s|$)")
+_ENDS_SENTENCE = regex.compile(_SENTENCE_END.pattern + r"\s*$")
 _STRAY_SYMBOLS = re.compile(r"[#*$%&|<>~^=]")
 _SEPARATORS = re.compile(r"[|»›•>·]")
 #: Phrases of notices and site furniture, in lower case.
@@ -59,6 +62,28 @@ def line_fails(line: str) -> str | None:
     return None
 
 
+def sentence_lines(lines: list[str]) -> Iterator[list[str]]:
+    """The lines in order, each together with those that continue its sentence.
+
+    A sentence goes on where a line was wrapped: the next word would have made
+    it longer than the longest line of its paragraph. That must hold for more
+    than half of a paragraph's lines, its last one aside."""
+    for filled, block in groupby(lines, lambda line: bool(line.strip())):
+        block = list(block)
+        if not filled:
+            yield from ([line] for line in block)
+            continue
+        width = max(map(len, block))
+        full = [len(a.rstrip()) + 1 + len(b.split(None, 1)[0]) > width for a, b in zip(block, block[1:])]
+        wrapped = 2 * sum(full) > len(full)
+        together = []
+        for line, goes_on in zip(block, [*full, False]):
+            together.append(line)
+            if not (wrapped and goes_on) or _ENDS_SENTENCE.search(line):
+                yield together
+                together = []
+
+
 def judge(text: str | None) -> tuple:
     """The counts, verdicts and remaining lines of a text, as in line_cleaned."""
     text = text or ""
@@ -69,17 +94,20 @@ def judge(text: str | None) -> tuple:
     n_symbols = len(data) - len(data.translate(None, _SYMBOLS))
 
     kept, seen, n_dup, lost, removed = [], set(), 0, 0, 0
-    for line in text.split("\n"):
-        size = len(line.encode().translate(None, _SPACE))
-        if size:
-            if line in seen:
-                n_dup += 1
-            seen.add(line)
-            if line_fails(line):
-                lost += size
-                removed += 1
-                continue
-        kept.append(line)
+    for together in sentence_lines(text.split("\n")):
+        broken = len(together) > 1 and line_fails(" ".join(together))
+        for line in together:
+            size = len(line.encode().translate(None, _SPACE))
+            if size:
+                if line in seen:
+                    n_dup += 1
+                seen.add(line)
+                fails = line_fails(line)
+                if broken or fails and (len(together) == 1 or fails != "punctuation"):
+                    lost += size
+                    removed += 1
+                    continue
+            kept.append(line)
 
     n_repeat = repeated_words(words)
     base_failed = n_words < LEAST_WORDS or 100 * n_repeat > MOST_REPEATED * n_words
