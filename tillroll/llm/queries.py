@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    byte_pair, exact_copies, line_rules, near_duplicates as near, packing, sharding, token_counts as counts,
+    byte_pair, chosen_paths, exact_copies, line_rules, near_duplicates as near, packing, sharding, token_counts as counts,
     token_files, toxicity, url_rules,
 )
 from tillroll.llm.tables import stored
@@ -120,3 +120,9 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def chosen_path_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """doc_id, n_shingles, component_id and whether the document stays when each
+    component of near duplicates keeps its smallest id."""
+    return chosen_paths.near_duplicates(read_table(spark, tables, "documents"))
