@@ -14,6 +14,8 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("tillroll-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        # Small tables are then still written by several tasks.
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -15,6 +15,12 @@ def test_writing_job_matches_sql(spark, small_tables, name):
     assert diff(got, duck(small_tables).execute(sql).fetchall()) is None
 
 
+@pytest.mark.parametrize("name", ["catch_up_warehouse", "organize_landing", "warehouse_sql", "refresh_agg_daily", "refresh_total_daily"])
+def test_warehouse_job_matches_sql(spark, small_tables, name):
+    got = getattr(jobs, name)(spark, small_tables).collect()
+    assert diff(got, duck(small_tables).execute(getattr(jobs_sql, name.upper())).fetchall()) is None
+
+
 def test_one_load_time_per_run(spark, small_tables):
     fact = jobs.run_day(spark, small_tables)
     assert fact.select("loaded_at").distinct().count() == 1

@@ -2,6 +2,8 @@
 sort, and no row-at-a-time Python runs in the cleaning and rollup plans."""
 
 from tillroll import jobs
+from tillroll.plans.loading import Days
+from tillroll.sources.landing import Landing
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -17,6 +19,13 @@ def test_filter_day_prunes_partitions(spark, small_tables, workdir):
     assert "PartitionFilters: [isnotnull(order_date" in plan and "= 2026-03-20)" in plan
 
 
+def test_a_day_load_reads_only_its_day_of_the_landing_table(spark, small_tables, workdir):
+    landing = Landing(spark, workdir)
+    landing.add(spark.read.parquet(f"{small_tables}/order_lines_raw.parquet").where("source_file < 'sales_2026-02'"), "first")
+    plan = _plan(landing.current_lines(Days.range("2026-01-20", "2026-01-20")))
+    assert "PartitionFilters: [isnotnull(sale_day" in plan and "2026-01-20" in plan
+
+
 def test_projection_reads_only_needed_columns(spark, small_tables):
     plan = _plan(jobs.top_products_by_quantity(spark, small_tables))
     assert "ReadSchema: struct<product:string,quantity:int>" in plan

@@ -14,7 +14,8 @@ READ_ONLY = [
     "rows_loaded_per_day", "approx_top_products", "filter_day", "agg_daily_sales", "total_daily_sales",
     "agg_monthly_sales", "revenue_trend", "revenue_by_region", "revenue_by_category", "headline_totals",
     "top_products_by_quantity", "top_products_by_revenue", "build_report", "adhoc_analysis",
-    "check_report_input", "revenue_drop_gate", "flag_high_value_lines", "expand_run_requests",
+    "quarantine_lines", "revenue_restatements", "customer_retention", "delivery_timeliness", "check_constraints",
+    "read_fact", "read_aggregate", "check_report_input", "revenue_drop_gate", "flag_high_value_lines", "expand_run_requests",
 ]
 
 
@@ -28,7 +29,7 @@ def test_small_tables(spark, small_tables, name):
 @pytest.mark.parametrize("name", ["cleaning_loss_by_file", "duplicate_line_groups", "order_id_reuse",
                                   "raw_defect_profile", "net_revenue", "total_daily_sales", "agg_monthly_sales",
                                   "top_products_by_quantity", "top_products_by_revenue", "flag_high_value_lines",
-                                  "expand_run_requests"])
+                                  "expand_run_requests", "quarantine_lines", "customer_retention"])
 def test_odd_tables(spark, odd_tables, name):
     got = getattr(jobs, name)(spark, odd_tables).collect()
     expected = duck(odd_tables).execute(getattr(jobs_sql, name.upper())).fetchall()
@@ -36,7 +37,7 @@ def test_odd_tables(spark, odd_tables, name):
 
 
 @pytest.mark.parametrize("name,reason", [
-    ("clean_sales", "order_date"), ("daily_sales_from_raw", "order_date"),
+    ("clean_sales", "order_date"), ("daily_sales_from_raw", "order_date|category"),
     ("agg_daily_sales", "category"), ("build_report", "category"),
 ])
 def test_odd_tables_fail_loudly(spark, odd_tables, name, reason):

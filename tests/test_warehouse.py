@@ -116,7 +116,7 @@ def test_resumed_backfill_equals_uninterrupted(spark, workdir):
     resumed = Warehouse(spark, workdir + "/b")
     assert not D.resumable_backfill(resumed, landed_lines, "2026-05-30", "2026-06-03", chunk_days=2, max_chunks=1)
     assert not D.resumable_backfill(resumed, landed_lines, "2026-05-30", "2026-06-03", chunk_days=2, max_chunks=1)
-    assert D.resumable_backfill(resumed, landed_lines, "2026-05-30", "2026-06-03", chunk_days=2)
+    assert D.resumable_backfill(resumed, landed_lines, "2026-05-30", "2026-06-03", chunk_days=2, fail_on_empty_day=False)
     assert _state(resumed) == _state(straight)
 
 
@@ -130,8 +130,9 @@ def test_rebuild_rollups_from_fact(spark, workdir):
 def test_refreshing_a_cleared_day_empties_only_the_rollup_named(spark, workdir):
     wh, _ = _loaded(spark, workdir)
     total = wh.total_daily().count()
-    wh.clear_day("fact_sales", "2026-06-01")
-    refresh_rollups(wh, Days.range("2026-06-01", "2026-06-01"), tables=("agg_daily_sales",))
+    day = Days.range("2026-06-01", "2026-06-01")
+    wh.publish(wh.new_load(), ["fact_sales"], day.table(spark))
+    refresh_rollups(wh, day, tables=("agg_daily_sales",))
     assert {str(r.order_date) for r in wh.agg_daily().collect()} == {"2026-06-02"}
     assert wh.total_daily().count() == total
 
@@ -156,3 +157,48 @@ def test_a_backfill_restarted_with_larger_chunks_loads_every_day(spark, workdir)
     assert not D.resumable_backfill(parts, golden(spark), "2026-06-01", "2026-06-02", chunk_days=1, max_chunks=1)
     assert D.resumable_backfill(parts, golden(spark), "2026-06-01", "2026-06-02", chunk_days=31)
     assert _state(parts) == _state(whole)
+
+
+def test_a_backfill_stopped_inside_a_write_leaves_days_fully_old_or_new(spark, workdir, monkeypatch):
+    straight, stopped = Warehouse(spark, workdir + "/a"), Warehouse(spark, workdir + "/b")
+    for wh in (straight, stopped):
+        D.run_day(wh, landed(spark, DAY1[:1]), "2026-06-01", reports=False)
+    before = _state(stopped)
+    D.backfill_range(straight, golden(spark), "2026-06-01", "2026-06-02")
+    # The stop comes once the new rows of the fact table, but not all of the load, are written.
+    write = Warehouse.write
+    with monkeypatch.context() as patch:
+        def stop(wh, load, table, rows):
+            if table != "fact_sales":
+                raise KeyboardInterrupt
+            return write(wh, load, table, rows)
+
+        patch.setattr(Warehouse, "write", stop)
+        with pytest.raises(KeyboardInterrupt):
+            D.resumable_backfill(stopped, golden(spark), "2026-06-01", "2026-06-02")
+    assert _state(stopped) == before
+    assert D.resumable_backfill(stopped, golden(spark), "2026-06-01", "2026-06-02")
+    assert _state(stopped) == _state(straight)
+
+
+def test_one_bad_day_fails_alone_among_scheduled_requests(spark, workdir):
+    wh, landed_lines = _loaded(spark, workdir)
+    before = wh.filter_day("2026-06-01").count()
+    requests = spark.createDataFrame(
+        [(1, "manual", "2026-06-01", "2026-06-01", None, LANDED_AT), (2, "backfill", "2026-06-02", "2026-06-03", 400, LANDED_AT)],
+        "run_id long, trigger string, start_ds string, end_ds string, rows int, requested_at timestamp",
+    )
+    outcomes = D.run_scheduled_requests(wh, landed_lines.unionByName(_without_category(spark).withColumn("source_file", F.lit("sales_x.csv"))), requests)
+    found = {(r.run_id, str(r.ds)): (r.outcome, r.rows_loaded, r.error) for r in outcomes.collect()}
+    assert found == {
+        (1, "2026-06-01"): ("failed", 0, "null category"), (2, "2026-06-02"): ("loaded", 2, None), (2, "2026-06-03"): ("failed", 0, None),
+    }
+    assert wh.filter_day("2026-06-01").count() == before
+
+
+def test_the_three_tables_can_be_queried_by_name(spark, workdir):
+    wh, landed_lines = _loaded(spark, workdir)
+    query = "SELECT (SELECT count(*) FROM fact_sales) f, (SELECT sum(orders) FROM agg_daily_sales) a, (SELECT sum(orders) FROM total_daily_sales) t"
+    assert tuple(wh.sql(query).first()) == (10, 10, 10)
+    D.load_fact(wh, landed_lines.where("order_id != 'b1'"), "2026-06-02")
+    assert tuple(wh.sql(query).first()) == (9, 10, 10)

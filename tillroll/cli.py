@@ -2,12 +2,15 @@
 
     python -m tillroll.cli seed --start 2026-06-01 --end 2026-06-07 --rows 400 \\
         --lists /data/lists --out /data/raw
+    python -m tillroll.cli load-csv --inbox /data/raw --landed /data/landed --warehouse /data/wh
+    python -m tillroll.cli catch-up --landed /data/landed --warehouse /data/wh
+    python -m tillroll.cli report --warehouse /data/wh [--sql "SELECT ..."]
     python -m tillroll.cli run-day --landed /data/landed --warehouse /data/wh --ds 2026-03-20
     python -m tillroll.cli backfill --landed /data/landed --warehouse /data/wh \\
         --start 2026-01-01 --end 2026-06-30 [--chunk-days 31]
 
---landed is a Parquet table of landed lines (the ten text fields plus
-source_file and landed_at); --lists holds product_catalog.parquet and
+--landed is the landing table that load-csv fills; --inbox a folder of delivered CSV
+files, of which load-csv loads the new ones; --lists holds product_catalog.parquet and
 sales_regions.parquet. The Spark session comes from the environment
 (spark-submit or a local default).
 """
@@ -31,6 +34,19 @@ def main(argv: list[str] | None = None) -> int:
     seed.add_argument("--lists", required=True)
     seed.add_argument("--out", required=True)
 
+    load = sub.add_parser("load-csv", help="take new CSV files in and load the days they touch")
+    load.add_argument("--inbox", required=True)
+    load.add_argument("--landed", required=True)
+    load.add_argument("--warehouse", required=True)
+
+    due = sub.add_parser("catch-up", help="load the days that are missing or out of date")
+    due.add_argument("--landed", required=True)
+    due.add_argument("--warehouse", required=True)
+
+    report = sub.add_parser("report", help="print the report datasets, or a query's result")
+    report.add_argument("--warehouse", required=True)
+    report.add_argument("--sql", default=None, help="a query over fact_sales, agg_daily_sales and total_daily_sales")
+
     day = sub.add_parser("run-day", help="load one day into the warehouse")
     day.add_argument("--landed", required=True)
     day.add_argument("--warehouse", required=True)
@@ -48,7 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tillroll-{args.command}").getOrCreate()
 
+    from tillroll.operators.reports import build_report
     from tillroll.plans import daily
+    from tillroll.plans.deliveries import catch_up, load_csv_deliveries
+    from tillroll.sources.landing import Landing
     from tillroll.sources.warehouse import Warehouse
 
     if args.command == "seed":
@@ -57,20 +76,27 @@ def main(argv: list[str] | None = None) -> int:
         catalog = spark.read.parquet(f"{args.lists}/product_catalog.parquet")
         regions = spark.read.parquet(f"{args.lists}/sales_regions.parquet")
         seed_raw_files(catalog, regions, args.start, args.end, args.out, args.rows, args.seed)
+    elif args.command == "load-csv":
+        files = load_csv_deliveries(args.inbox, Landing(spark, args.landed), Warehouse(spark, args.warehouse))
+        print(f"{files} new files loaded")
+    elif args.command == "catch-up":
+        catch_up(Landing(spark, args.landed), Warehouse(spark, args.warehouse)).orderBy("order_date").show(1_000, truncate=False)
+    elif args.command == "report":
+        wh = Warehouse(spark, args.warehouse)
+        (wh.sql(args.sql) if args.sql else build_report(wh.agg_daily(), wh.fact())).show(1_000, truncate=False)
     elif args.command == "run-day":
         rows = daily.run_day(
-            Warehouse(spark, args.warehouse), spark.read.parquet(args.landed), args.ds, drop_gate=args.drop_gate
+            Warehouse(spark, args.warehouse), Landing(spark, args.landed), args.ds, drop_gate=args.drop_gate
         ).count()
         print(f"{args.ds}: {rows} rows loaded")
     else:
         wh = Warehouse(spark, args.warehouse)
-        landed = spark.read.parquet(args.landed)
+        landed = Landing(spark, args.landed)
         if args.chunk_days:
             done = daily.resumable_backfill(wh, landed, args.start, args.end, chunk_days=args.chunk_days)
             print("backfill complete" if done else "backfill stopped; run again to resume")
         else:
-            result = daily.backfill_range(wh, landed, args.start, args.end)
-            result.rows_per_day.show(truncate=False)
+            daily.backfill_range(wh, landed, args.start, args.end).show(truncate=False)
     return 0
 
 

@@ -5,6 +5,7 @@ expressions, so they run inside whole-stage code generation."""
 from tillroll.functions.text import (
     file_day,
     is_missing,
+    midnight_utc,
     missing_to_null,
     parse_number,
     parse_order_date,
@@ -13,6 +14,6 @@ from tillroll.functions.text import (
 from tillroll.functions.money import format_money, net_revenue, fail_if, checked_cast
 
 __all__ = [
-    "file_day", "is_missing", "missing_to_null", "parse_number", "parse_order_date",
+    "file_day", "is_missing", "midnight_utc", "missing_to_null", "parse_number", "parse_order_date",
     "parse_iso_day", "format_money", "net_revenue", "fail_if", "checked_cast",
 ]

@@ -59,3 +59,8 @@ def parse_order_date(c: Column) -> Column:
 def file_day(source_file: Column) -> Column:
     """The date a delivered file is named for, or null."""
     return parse_iso_day(F.regexp_extract(source_file, FILE_DAY_PATTERN, 1))
+
+
+def midnight_utc(day: Column) -> Column:
+    """The moment at which a date begins in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * 86_400)

@@ -24,13 +24,16 @@ from tillroll.operators import reports as R
 from tillroll.operators import rollups as A
 from tillroll.operators.conform import conform_fact as _conform, load_time
 from tillroll.operators.requests import expand_run_requests as _expand
+from tillroll.operators.history import revenue_restatements as _restatements
 from tillroll.plans import daily as D
+from tillroll.plans.deliveries import catch_up
 from tillroll.plans.loading import Days, refresh_rollups
 from tillroll.plans.seed import seed_raw_files as seed_files
 from tillroll.schemas import FACT_COLUMNS, LANDED_COLUMNS
 from tillroll.session import new_work_dir, read_table
 from tillroll.sources import csv as CSV
 from tillroll.sources import staging as S
+from tillroll.sources.landing import Landing
 from tillroll.sources.warehouse import Warehouse
 
 DEFAULT_DAY = "2026-03-20"
@@ -74,6 +77,13 @@ def warehouse_from_fact_lines(spark: SparkSession, tables_dir: str, name: str) -
     return wh
 
 
+def landing_table(spark: SparkSession, tables_dir: str, name: str) -> Landing:
+    """order_lines_raw as a new landing table, split by sale day."""
+    landing = Landing(spark, new_work_dir(spark, name))
+    landing.add(_landed(spark, tables_dir), "order_lines_raw")
+    return landing
+
+
 # ---- cleaning, step by step -------------------------------------------------
 
 def latest_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +147,14 @@ def conform_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _conformed(spark, tables_dir)
 
 
+def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current lines that can't be loaded, written to a quarantine table: as landed,
+    with the reason and whether such a line stops a run."""
+    out = new_work_dir(spark, "quarantine")
+    C.unloadable_lines(_current(spark, tables_dir).select(*LANDED_COLUMNS)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ---- profiling of landed lines ----------------------------------------------
 
 def cleaning_loss_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,6 +185,11 @@ def daily_sales_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.agg_daily_sales(_conformed(spark, tables_dir))
 
 
+def revenue_restatements(spark: SparkSession, tables_dir: str, settle_days: int = 1) -> DataFrame:
+    """Each day's orders and revenue as first published and as they are now."""
+    return _restatements(_landed(spark, tables_dir), settle_days)
+
+
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units are summed exactly: the aggregate combines before its shuffle and
     spills to disk, so its memory is bounded whatever the number of products."""
@@ -187,7 +210,13 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rows_loaded_per_day(spark: SparkSession, tables_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
-    return Q.rows_loaded_per_day(spark, _clean(spark, tables_dir).select("order_date"), start, end)
+    """Rows loaded on each day of the range. The report is written first; then the
+    run fails if a day has none."""
+    out = new_work_dir(spark, "rows-loaded")
+    Q.rows_loaded_per_day(spark, _clean(spark, tables_dir).select("order_date"), start, end).write.parquet(out)
+    report = spark.read.parquet(out)
+    D.fail_on_empty_days(report)
+    return report
 
 
 # ---- rollups and reports over the fact table ----------------------------------
@@ -262,6 +291,10 @@ def flag_high_value_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.flag_high_value_lines(_fact_lines(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.customer_retention(_fact_lines(spark, tables_dir))
+
+
 # ---- warehouse jobs -----------------------------------------------------------
 
 def create_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,15 +355,50 @@ def backfill_range(spark: SparkSession, tables_dir: str, start: str = BACKFILL_S
 
 
 def restart_backfill(spark: SparkSession, tables_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END) -> DataFrame:
-    """A backfill stopped after two chunks and resumed until done."""
+    """A backfill stopped after two chunks and resumed until done. Each chunk reads
+    its own days from the landing table."""
     wh = warehouse_from_fact_lines(spark, tables_dir, "restart-backfill")
-    landed = _landed(spark, tables_dir)
-    finished = D.resumable_backfill(wh, landed, start, end, chunk_days=31, max_chunks=2)
+    landing = landing_table(spark, tables_dir, "restart-landing")
+    finished = D.resumable_backfill(wh, landing, start, end, chunk_days=62, max_chunks=2)
     while not finished:
-        finished = D.resumable_backfill(wh, landed, start, end, chunk_days=31)
+        finished = D.resumable_backfill(wh, landing, start, end, chunk_days=62)
     return wh.fact()
 
 
+def organize_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery index of the landing table once it is stored by sale day: which
+    deliveries have lines of each day, how many, and whether they are current."""
+    return landing_table(spark, tables_dir, "landing").index().select("sale_day", "source_file", "landed_at", "lines", "current")
+
+
+def catch_up_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the days never loaded or touched since their last load, and report them."""
+    wh = warehouse_from_fact_lines(spark, tables_dir, "catch-up")
+    return catch_up(landing_table(spark, tables_dir, "catch-up-landing"), wh)
+
+
+#: Each region's best day, its best category on that day, and how many customers it had.
+BEST_DAYS = """
+WITH best AS (
+  SELECT region, max_by(struct(order_date, revenue), struct(revenue, -unix_date(order_date))) AS day
+  FROM total_daily_sales GROUP BY region
+), categories AS (
+  SELECT region, order_date, category, row_number() OVER (PARTITION BY region, order_date ORDER BY revenue DESC, category) AS place
+  FROM agg_daily_sales
+), customers AS (
+  SELECT region, order_date, count(DISTINCT customer_id) AS customers FROM fact_sales GROUP BY region, order_date
+)
+SELECT region, day.order_date AS best_day, day.revenue, category AS top_category, customers
+FROM best JOIN categories USING (region) JOIN customers USING (region)
+WHERE categories.order_date = day.order_date AND place = 1 AND customers.order_date = day.order_date
+"""
+
+
+def warehouse_sql(spark: SparkSession, tables_dir: str, sql: str = BEST_DAYS) -> DataFrame:
+    """The result of any query over fact_sales, agg_daily_sales and total_daily_sales."""
+    return warehouse_from_fact_lines(spark, tables_dir, "sql").sql(sql)
+
+
 def fact_rollup_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse_from_fact_lines(spark, tables_dir, "consistency")
     D.backfill_range(wh, _landed(spark, tables_dir), BACKFILL_START, BACKFILL_END)

@@ -87,6 +87,20 @@ conformed AS (
 _CLEANED = "WITH " + ",\n".join([_CURRENT, _DEDUPED, _CLEAN])
 
 
+def _cleaned_at(condition: str) -> str:
+    """Clean lines of the deliveries that fit a condition on replaced_at, the time of
+    the file's next delivery, and sale_day."""
+    periods = f"""current_lines AS (
+  SELECT * FROM (
+    SELECT r.*, {_date('order_date')} AS sale_day, replaced_at FROM order_lines_raw r JOIN (
+      SELECT source_file AS sf, landed_at AS la, lead(landed_at) OVER (PARTITION BY source_file ORDER BY landed_at) AS replaced_at
+      FROM (SELECT DISTINCT source_file, landed_at FROM order_lines_raw)
+    ) d ON r.source_file = d.sf AND r.landed_at = d.la
+  ) WHERE {condition}
+)"""
+    return "WITH " + ",\n".join([periods, _DEDUPED, _CLEAN])
+
+
 def _agg(source: str, keys: str) -> str:
     return (
         f"SELECT {keys}, CAST(count(*) AS BIGINT) AS orders, CAST(sum(quantity) AS BIGINT) AS units, "
@@ -374,3 +388,76 @@ SELECT source_file, """ + _file_day("source_file") + """ AS file_day,
        CAST(deliveries AS BIGINT) AS deliveries, first_landed_at, current_landed_at, CAST(current_lines AS BIGINT) AS current_lines,
        (epoch_us(current_landed_at) - epoch_us(CAST(""" + _file_day("source_file") + """ + INTERVAL 1 DAY AS TIMESTAMPTZ))) / 3.6e9 AS hours_after_day
 FROM f"""
+
+_PUBLISHED = "CAST(sale_day + INTERVAL 2 DAY AS TIMESTAMPTZ)"
+_FIGURES = "SELECT order_date, count(*) AS n, sum(revenue) AS r FROM conformed GROUP BY order_date"
+
+REVENUE_RESTATEMENTS = f"""
+SELECT order_date, CAST(COALESCE(p.n, 0) AS BIGINT) AS published_orders, CAST(COALESCE(p.r, 0) AS DECIMAL(22,2)) AS published_revenue,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS current_orders, CAST(COALESCE(c.r, 0) AS DECIMAL(22,2)) AS current_revenue,
+       CAST(COALESCE(c.r, 0) - COALESCE(p.r, 0) AS DECIMAL(22,2)) AS revenue_change
+FROM ({_cleaned_at(f"landed_at < {_PUBLISHED} AND (replaced_at IS NULL OR replaced_at >= {_PUBLISHED})")} {_FIGURES}) p
+FULL JOIN ({_CLEANED} {_FIGURES}) c USING (order_date)"""
+
+QUARANTINE_LINES = f"""WITH {_CURRENT},
+parsed AS (
+  SELECT *, {_num('unit_price')} AS p, {_num('quantity')} AS q, COALESCE({_num('discount')}, 0.0) AS d FROM current_lines
+),
+judged AS (
+  SELECT *, CASE
+    WHEN p IS NULL THEN 'no_price'
+    WHEN q IS NULL OR q <= 0 THEN 'bad_quantity'
+    WHEN {_date('order_date')} IS NULL THEN 'bad_date'
+    WHEN {_missing('category')} IS NULL THEN 'no_category'
+    WHEN round(q) >= 2147483648 OR abs(round(p, 2)) >= 1e8 OR abs(round(d, 2)) >= 100 OR abs(round(q * p * (1 - d), 2)) >= 1e10 THEN 'too_large'
+  END AS reason FROM parsed
+)
+SELECT {_LANDED}, reason, reason NOT IN ('no_price', 'bad_quantity') AS stops_run FROM judged WHERE reason IS NOT NULL"""
+
+CUSTOMER_RETENTION = """WITH monthly AS (
+  SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, sum(revenue) AS revenue
+  FROM fact_lines WHERE customer_id IS NOT NULL GROUP BY ALL
+), cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM monthly GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since, count(*) AS customers,
+       CAST(sum(revenue) AS DECIMAL(22,2)) AS revenue, count(*) / any_value(size) AS retention
+FROM monthly JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month) GROUP BY cohort_month, month"""
+
+ORGANIZE_LANDING = f"""WITH latest AS (SELECT source_file, max(landed_at) AS latest FROM order_lines_raw GROUP BY source_file)
+SELECT {_date('order_date')} AS sale_day, source_file, landed_at, count(*) AS lines, landed_at = latest AS current
+FROM order_lines_raw JOIN latest USING (source_file) GROUP BY 1, source_file, landed_at, latest"""
+
+_TOUCHED = f"""touches AS (
+  WITH kept AS (
+    SELECT DISTINCT source_file, landed_at, {_date('order_date')} AS order_date FROM order_lines_raw
+    WHERE {_num('unit_price')} IS NOT NULL AND {_num('quantity')} > 0
+  ), deliveries AS (
+    SELECT source_file, landed_at, lead(landed_at) OVER (PARTITION BY source_file ORDER BY landed_at) AS replaced_at
+    FROM (SELECT DISTINCT source_file, landed_at FROM order_lines_raw)
+  )
+  SELECT landed_at, order_date FROM kept
+  UNION SELECT replaced_at, order_date FROM kept JOIN deliveries USING (source_file, landed_at) WHERE replaced_at IS NOT NULL
+)"""
+
+CATCH_UP_WAREHOUSE = _CLEANED + f""",
+{_TOUCHED},
+touched AS (SELECT order_date, max(landed_at) AS landed_at FROM touches GROUP BY order_date),
+loaded AS (SELECT order_date, max(loaded_at) AS loaded_at, count(*) AS n FROM fact_lines GROUP BY order_date),
+now AS (SELECT order_date, count(*) AS n FROM clean GROUP BY order_date)
+SELECT order_date, CASE WHEN l.n IS NULL THEN 'never_loaded' ELSE 'touched' END AS reason,
+       CAST(COALESCE(l.n, 0) AS BIGINT) AS rows_before, CAST(COALESCE(now.n, 0) AS BIGINT) AS rows_loaded
+FROM touched LEFT JOIN loaded l USING (order_date) LEFT JOIN now USING (order_date)
+WHERE order_date >= (SELECT min({_file_day('source_file')}) FROM order_lines_raw)
+  AND (landed_at > l.loaded_at OR (l.n IS NULL AND now.n IS NOT NULL))"""
+
+_TOTALS = _agg("fact_lines", "order_date, region")
+_DAILY = _agg("fact_lines", "order_date, region, category")
+
+WAREHOUSE_SQL = f"""WITH best AS (
+  SELECT region, order_date AS best_day, revenue FROM ({_TOTALS})
+  QUALIFY row_number() OVER (PARTITION BY region ORDER BY revenue DESC, order_date) = 1
+)
+SELECT region, best_day, revenue,
+  (SELECT category FROM ({_DAILY}) a WHERE a.region = best.region AND a.order_date = best_day ORDER BY a.revenue DESC, category LIMIT 1) AS top_category,
+  (SELECT count(DISTINCT customer_id) FROM fact_lines f WHERE f.region = best.region AND f.order_date = best_day) AS customers
+FROM best"""

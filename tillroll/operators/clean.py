@@ -19,6 +19,7 @@ from tillroll.functions import (
     parse_number,
     parse_order_date as parse_date_text,
 )
+from tillroll.operators.conform import fact_numbers
 from tillroll.schemas import NUMERIC_FIELDS, RAW_FIELDS
 
 
@@ -170,6 +171,29 @@ def project_sales_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def unloadable_lines(current_lines: DataFrame) -> DataFrame:
+    """The landed lines that can't be loaded, as landed, with the first reason that
+    applies and stops_run: whether cleaning or loading fails on such a line, as it
+    silently drops those without a price or a positive quantity. Repeated lines stay.
+
+    Reasons: no_price, bad_quantity, bad_date, no_category, too_large (a number that
+    doesn't fit its type in the fact table)."""
+    numbers = current_lines.select(F.struct(*current_lines.columns).alias("_line"), *current_lines.columns)
+    numbers = numbers.transform(coerce_numeric).transform(default_discount).transform(add_net_revenue)
+    too_large = F.lit(False)
+    for value, kind in fact_numbers().values():
+        too_large = too_large | value.try_cast(kind).isNull()
+    reason = (
+        F.when(F.col("unit_price").isNull(), "no_price")
+        .when(~F.coalesce(F.col("quantity") > 0, F.lit(False)), "bad_quantity")
+        .when(parse_date_text(F.col("order_date")).isNull(), "bad_date")
+        .when(is_missing(F.col("category")), "no_category")
+        .when(too_large, "too_large")
+    )
+    found = numbers.select("_line.*", reason.alias("reason")).where("reason IS NOT NULL")
+    return found.withColumn("stops_run", F.col("reason").isin("bad_date", "no_category", "too_large"))
+
+
 def clean_before_projection(current_lines: DataFrame, fail_on_invalid_date: bool = True) -> DataFrame:
     """All cleaning steps except the final projection.
 

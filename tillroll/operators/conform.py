@@ -18,12 +18,22 @@ def load_time(at: _dt.datetime | None = None) -> Column:
     return F.lit(at).cast("timestamp")
 
 
+def fact_numbers() -> dict[str, tuple[Column, str]]:
+    """The fact table's number columns, each as rounded from a clean line, and its
+    type: quantity, unit_price and discount half away from zero; revenue, already in
+    cents, as it is."""
+    return {
+        "quantity": (F.round(F.col("quantity"), 0), "int"),
+        "unit_price": (F.round(F.col("unit_price"), 2), "decimal(10,2)"),
+        "discount": (F.round(F.col("discount"), 2), "decimal(4,2)"),
+        "revenue": (F.col("revenue"), "decimal(12,2)"),
+    }
+
+
 def conform_fact(clean: DataFrame, loaded_at: Column | None = None, fail_on_null_date: bool = True) -> DataFrame:
     """Cast clean lines to the fact types and stamp the load time.
 
-    quantity is rounded half away from zero to an int; unit_price and discount
-    are rounded half away from zero to decimal(10,2) and decimal(4,2); revenue,
-    already in cents, becomes decimal(12,2) without being recomputed. A value
+    Numbers are rounded as `fact_numbers` says; revenue is not recomputed. A value
     that does not fit its type fails the job, as does a null order_date.
     """
     order_date = F.col("order_date")
@@ -38,9 +48,6 @@ def conform_fact(clean: DataFrame, loaded_at: Column | None = None, fail_on_null
         F.col("region"),
         F.col("category"),
         F.col("product"),
-        checked_cast(F.round(F.col("quantity"), 0), "int", "quantity").alias("quantity"),
-        checked_cast(F.round(F.col("unit_price"), 2), "decimal(10,2)", "unit_price").alias("unit_price"),
-        checked_cast(F.round(F.col("discount"), 2), "decimal(4,2)", "discount").alias("discount"),
-        checked_cast(F.col("revenue"), "decimal(12,2)", "revenue").alias("revenue"),
+        *[checked_cast(value, kind, name).alias(name) for name, (value, kind) in fact_numbers().items()],
         stamp.alias("loaded_at"),
     ).select(*FACT_COLUMNS)

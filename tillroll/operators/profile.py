@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import file_day, is_missing, parse_number, parse_order_date
+from tillroll.functions import file_day, is_missing, midnight_utc, parse_number, parse_order_date
 from tillroll.operators.clean import with_dedup_key
 
 
@@ -151,7 +151,7 @@ def delivery_timeliness(landed: DataFrame) -> DataFrame:
     """
     day = file_day(F.col("source_file"))
     per_delivery = landed.groupBy("source_file", "landed_at").agg(F.count(F.lit(1)).alias("_lines"))
-    end_of_day = F.to_timestamp(F.date_add(F.col("file_day"), 1))
+    end_of_day = midnight_utc(F.date_add(F.col("file_day"), 1))
     return (
         per_delivery.groupBy("source_file")
         .agg(

@@ -68,7 +68,7 @@ def enforce_constraints(checks: DataFrame) -> None:
 def check_rows_loaded(rows_loaded: int, ds: str) -> None:
     """The run gate: a day that loaded zero rows fails, after its load."""
     if rows_loaded == 0:
-        raise NoRowsLoaded(f"0 rows loaded for {ds}; something is wrong upstream")
+        raise NoRowsLoaded(f"day {ds} has no rows after its load")
 
 
 def day_calendar(spark, start: str, end: str) -> DataFrame:

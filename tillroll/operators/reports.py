@@ -198,3 +198,27 @@ def fail_dropped_day(gate: DataFrame, ds: str) -> None:
     hit = gate.where((F.col("order_date") == F.lit(ds).cast("date")) & F.col("dropped")).limit(1).count()
     if hit:
         raise ValueError(f"revenue on {ds} dropped by more than half against the previous day")
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each later month:
+    cohort_month, month, months_since, customers, revenue and retention (their share of
+    the cohort). Rows without a customer_id are left out.
+
+    Fact rows are summed per customer and month first, so a customer with a large share
+    of all rows is one row a month from then on."""
+    monthly = (
+        fact.where("customer_id IS NOT NULL").groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    cohorts = (
+        monthly.withColumn("cohort_month", first).groupBy("cohort_month", "month")
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+    )
+    # In its first month, a cohort is complete.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select(
+        "cohort_month", "month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "customers", "revenue", (F.col("customers") / size).alias("retention"),
+    )

@@ -8,20 +8,15 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.clean import latest_deliveries
 from tillroll.operators.quality import NoRowsLoaded, check_rows_loaded, rows_loaded_per_day
 from tillroll.operators.reports import build_report, fail_dropped_day, revenue_drop_gate
 from tillroll.operators.requests import expand_run_requests
 from tillroll.operators.rollups import agg_daily_sales, total_from_daily
-from tillroll.plans.loading import Days, conformed_batch, load_days, load_fact_days, rows_per_staged_day, stage_batch
-from tillroll.schemas import AGG_DAILY_SCHEMA, AGG_DAILY_COLUMNS
+from tillroll.plans.loading import Days, current_lines, load_days
+from tillroll.sources.landing import Landing
 from tillroll.sources.warehouse import Warehouse
 
 
-def _stage_dir(wh: Warehouse, name: str) -> str:
-    return f"{wh.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def refresh_reports(wh: Warehouse) -> str:
     """Rewrite the four report datasets from the whole warehouse; returns
     their folder."""
@@ -32,7 +27,7 @@ def refresh_reports(wh: Warehouse) -> str:
 
 def run_day(
     wh: Warehouse,
-    landed: DataFrame,
+    landed: DataFrame | Landing,
     ds: str,
     loaded_at: _dt.datetime | None = None,
     reports: bool = True,
@@ -40,7 +35,7 @@ def run_day(
 ) -> DataFrame:
     """Take day ds from landed lines into the fact table and both rollups.
 
-    Creates the tables if absent, stages and validates the day's conformed
+    Creates the tables if absent, writes and validates the day's conformed
     clean lines (late lines from later files included), replaces ds in the
     fact table and in both rollups, then gates on rows loaded: a day with no
     clean lines is cleared in all three tables and the run fails afterwards.
@@ -48,8 +43,8 @@ def run_day(
     of the previous day's. Finally the report datasets are refreshed. Returns
     the fact rows of ds.
     """
-    staged = load_days(wh, latest_deliveries(landed), Days.range(ds, ds), _stage_dir(wh, f"day-{ds}"), loaded_at)
-    check_rows_loaded(staged.row_count, ds)
+    days = Days.range(ds, ds)
+    check_rows_loaded(load_days(wh, current_lines(landed, days), days, loaded_at).row_count(), ds)
     if drop_gate:
         fail_dropped_day(revenue_drop_gate(wh.agg_daily().where(
             F.col("order_date").between(F.date_sub(F.lit(ds).cast("date"), 1), F.lit(ds).cast("date")))), ds)
@@ -58,139 +53,128 @@ def run_day(
     return wh.filter_day(ds)
 
 
-def load_fact(wh: Warehouse, landed: DataFrame, ds: str, loaded_at: _dt.datetime | None = None) -> int:
+def load_fact(wh: Warehouse, landed: DataFrame | Landing, ds: str, loaded_at: _dt.datetime | None = None) -> int:
     """Replace day ds of the fact table only; returns the rows loaded."""
-    wh.create_schema()
     days = Days.range(ds, ds)
-    staged = stage_batch(conformed_batch(latest_deliveries(landed), days, loaded_at), _stage_dir(wh, f"fact-{ds}"), days, for_rollups=False)
-    load_fact_days(wh, staged, days)
-    return staged.row_count
-
-
-class BackfillResult:
-    def __init__(self, rows_per_day: DataFrame, empty_days: list[str]):
-        self.rows_per_day = rows_per_day
-        self.empty_days = empty_days
+    return load_days(wh, current_lines(landed, days), days, loaded_at, tables=("fact_sales",)).row_count()
 
 
 def backfill_range(
     wh: Warehouse,
-    landed: DataFrame,
+    landed: DataFrame | Landing,
     start: str,
     end: str,
     loaded_at: _dt.datetime | None = None,
     fail_on_empty_day: bool = True,
-) -> BackfillResult:
+) -> DataFrame:
     """Give every day from start to end the result of run_day, in one job.
 
-    All days are cleaned, staged and swapped in together; days of the range
+    All days are cleaned, written and published together; days of the range
     without clean lines are cleared, and clean lines dated outside the range
     are not loaded. The result equals one run_day per day and does not depend
     on the order of days. A reversed range changes nothing. When any day of
     the range loaded nothing the run fails after loading, as a single day's
-    run would.
+    run would. Returns the rows loaded per day.
     """
-    spark = landed.sparkSession
-    days = Days.range(start, end)
-    staged = load_days(wh, latest_deliveries(landed), days, _stage_dir(wh, f"backfill-{start}-{end}"), loaded_at)
-    per_day = rows_loaded_per_day(spark, staged.rows.select("order_date"), start, end)
+    wh.create_schema()
+    rows = wh.fact().limit(0)
+    if start <= end:
+        days = Days.range(start, end)
+        rows = load_days(wh, current_lines(landed, days), days, loaded_at).rows
+    per_day = rows_loaded_per_day(wh.spark, rows.select("order_date"), start, end)
     report = f"{wh.root}/_runs/rows_loaded_per_day-{start}-{end}-{uuid.uuid4().hex[:8]}"
-    per_day.write.mode("overwrite").parquet(report)
-    per_day = spark.read.parquet(report)
-    empty = sorted(days.all() - staged.present) if not days.is_empty() else []
-    if empty and fail_on_empty_day:
-        raise NoRowsLoaded(f"0 rows loaded for {len(empty)} day(s) of the backfill, first {empty[0]}")
-    return BackfillResult(per_day, empty)
+    per_day.write.parquet(report)
+    per_day = wh.spark.read.parquet(report)
+    if fail_on_empty_day:
+        fail_on_empty_days(per_day)
+    return per_day
 
 
-def _chunks(start: str, end: str, chunk_days: int) -> list[tuple[str, str]]:
+def fail_on_empty_days(per_day: DataFrame) -> None:
+    """Raise when a day of a range (see rows_loaded_per_day) loaded nothing."""
+    n, first = per_day.where("failed").agg(F.count(F.lit(1)), F.min("order_date")).first()
+    if n:
+        raise NoRowsLoaded(f"nothing was loaded for {n} day(s) of the range, the first of them {first}")
+
+
+def _days(start: str, end: str) -> list[str]:
     first, last = _dt.date.fromisoformat(start), _dt.date.fromisoformat(end)
-    out = []
-    d = first
-    while d <= last:
-        e = min(d + _dt.timedelta(days=chunk_days - 1), last)
-        out.append((d.isoformat(), e.isoformat()))
-        d = e + _dt.timedelta(days=1)
-    return out
+    return [(first + _dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
+
+
+def _chunks(start: str, end: str, chunk_days: int) -> list[tuple[str, str]]:
+    days = _days(start, end)
+    return [(days[i], days[min(i + chunk_days, len(days)) - 1]) for i in range(0, len(days), chunk_days)]
 
 
 def resumable_backfill(
     wh: Warehouse,
-    landed: DataFrame,
+    landed: DataFrame | Landing,
     start: str,
     end: str,
     chunk_days: int = 31,
     max_chunks: int | None = None,
     loaded_at: _dt.datetime | None = None,
+    fail_on_empty_day: bool = True,
 ) -> bool:
     """A backfill that can be stopped at any point and started again.
 
-    The range is loaded in chunks of days. After a chunk's fact and rollup
-    writes have committed, a record of it is appended to the progress log in
-    the warehouse (an atomic file commit). A new attempt with the same range
-    reads the log and skips finished chunks; a chunk stopped mid-way is done
-    again, which is safe because each day's content depends only on the
-    landed lines and every write replaces whole days. A stop
-    while a write commits can leave days of that chunk without rows until the
-    next attempt has loaded them. max_chunks bounds the chunks one attempt processes. Returns
-    True when the whole range is done; the log then records completion, so
-    a later backfill of the same range starts afresh.
-    """
-    spark = landed.sparkSession
-    log = f"{wh.root}/_progress/backfill"
-    key = f"{start}..{end}"
-    schema = "range_key string, generation int, chunk_start string, chunk_end string, done_at timestamp"
-    try:
-        history = spark.read.schema(schema).parquet(log).where(F.col("range_key") == key)
-        records = history.select("generation", "chunk_start", "chunk_end").collect()
-    except Exception:  # no log yet
-        records = []
-    generations = {r["generation"] for r in records}
-    finished_generations = {r["generation"] for r in records if r["chunk_start"] == "complete"}
-    open_generations = sorted(generations - finished_generations)
-    generation = open_generations[-1] if open_generations else max(generations, default=0) + 1
-    # Finished days, whatever the chunk size of the attempt that loaded them.
-    done = set().union(*[Days.range(r["chunk_start"], r["chunk_end"]).all() for r in records if r["generation"] == generation])
-
-    current = latest_deliveries(landed)
+    The range is loaded in chunks of days. Publishing a chunk changes all its days in
+    all three tables at once, and the same entry in the warehouse's log says that the
+    backfill has done them. So a stop leaves no day half loaded, and a new attempt with
+    the same range goes on where the last one stopped. Once a range is done, the next
+    backfill of it starts afresh. max_chunks bounds the chunks that one attempt loads.
+    Returns True when the whole range is done; with fail_on_empty_day it then fails, as
+    `backfill_range` does, if a day of the range has no rows.
+
+    landed may be a landing table, from which each chunk reads its own days only."""
+    wh.create_schema()
+    name = f"backfill {start}..{end} #"
+    done = wh.log().where(F.startswith("run", F.lit(name)) & (F.col("table_name") == "fact_sales"))
+    attempt = F.substring_index("run", "#", -1).cast("int")
+    # At most one row for each day of the range.
+    last = done.agg(F.max(attempt)).first()[0] or 1
+    loaded = {r.order_date.isoformat() for r in done.where(attempt == last).select("order_date").distinct().collect()}
+    chunks = _chunks(start, end, chunk_days)
+    missing = lambda a, b: [d for d in _days(a, b) if d not in loaded]
+    if loaded and not any(missing(*chunk) for chunk in chunks):
+        last, loaded = last + 1, set()
     processed = 0
-    for c_start, c_end in _chunks(start, end, chunk_days) if start <= end else []:
-        if Days.range(c_start, c_end).all() <= done:
+    for chunk in chunks:
+        todo = missing(*chunk)
+        if not todo:
             continue
         if max_chunks is not None and processed >= max_chunks:
             return False
-        load_days(wh, current, Days.range(c_start, c_end), _stage_dir(wh, f"chunk-{c_start}"), loaded_at)
-        _log_progress(spark, log, schema, key, generation, c_start, c_end)
+        days = Days.range(todo[0], todo[-1])
+        load_days(wh, current_lines(landed, days), days, loaded_at, run=f"{name}{last}")
         processed += 1
-    _log_progress(spark, log, schema, key, generation, "complete", "complete")
+    if fail_on_empty_day:
+        fail_on_empty_days(rows_loaded_per_day(wh.spark, wh.fact().select("order_date"), start, end))
     return True
 
 
-def _log_progress(spark, log: str, schema: str, key: str, generation: int, c_start: str, c_end: str) -> None:
-    row = [(key, generation, c_start, c_end, _dt.datetime.now(_dt.timezone.utc))]
-    spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(log)
-
-
 def rebuild_rollups(wh: Warehouse) -> DataFrame:
     """Recompute both rollups for every date from the whole fact table.
 
-    The new daily aggregate is staged first, so a null category (which the
+    The new daily aggregate is written first, so a null category (which the
     aggregate rejects) fails the job before either rollup changes. Dates
     absent from the fact table disappear from both rollups.
     """
-    spark = wh.spark
     wh.create_schema()
-    stage = _stage_dir(wh, "rollups")
-    agg_daily_sales(wh.fact()).write.mode("overwrite").parquet(stage)
-    agg = spark.read.schema(AGG_DAILY_SCHEMA).parquet(stage).select(*AGG_DAILY_COLUMNS)
-    wh.replace_all("agg_daily_sales", agg)
-    wh.replace_all("total_daily_sales", total_from_daily(agg))
+    load, tables = wh.new_load(), ["agg_daily_sales", "total_daily_sales"]
+    agg = wh.write(load, tables[0], agg_daily_sales(wh.fact()))
+    wh.write(load, tables[1], total_from_daily(agg))
+    days = agg.select("order_date")
+    for table in tables:
+        days = days.unionByName(wh.current_loads(table).select("order_date"))
+    wh.publish(load, tables, days)
     return wh.agg_daily()
 
 
 def run_scheduled_requests(
     wh: Warehouse,
-    landed: DataFrame,
+    landed: DataFrame | Landing,
     requests: DataFrame,
     loaded_at: _dt.datetime | None = None,
 ) -> DataFrame:
@@ -202,21 +186,21 @@ def run_scheduled_requests(
     load depends only on the landed lines, running the valid requests in
     request order equals loading the union of their days once, in one job:
     each named day is replaced by its conformed clean lines, or cleared when
-    it has none. A day with no lines is that run's failure and does not stop
-    the others. Outcomes are also written to the warehouse's run log.
+    it has none. A day with no lines, or with a line that the rollups can't take
+    (which leaves the day as it was), is that run's failure and stops no other.
+    Outcomes are also written to the warehouse's run log.
     """
-    spark = landed.sparkSession
     expanded = expand_run_requests(requests)
-    valid = expanded.where(F.col("valid"))
-    # The set of named days is bounded by the calendar, not by the data.
-    day_list = sorted({str(r["ds"]) for r in valid.select("ds").distinct().collect()})
-    staged = load_days(wh, latest_deliveries(landed), Days.of(day_list), _stage_dir(wh, "requests"), loaded_at)
-    per_day = rows_per_staged_day(staged).withColumnRenamed("order_date", "ds")
+    days = Days(listed=expanded.where("valid").select(F.col("ds").alias("order_date")))
+    load = load_days(wh, current_lines(landed, days), days, loaded_at, skip_failing_days=True)
+    per_day = load.per_day.withColumnRenamed("order_date", "ds")
+    loaded = F.when(F.coalesce("null_categories", F.lit(0)) == 0, F.coalesce("rows_loaded", F.lit(0))).otherwise(F.lit(0))
     outcomes = (
         expanded.join(per_day, "ds", "left")
         .select(
             "run_id", "ds", "trigger", "requested_at", "valid",
-            F.when(F.col("valid"), F.coalesce(F.col("rows_loaded"), F.lit(0))).cast("long").alias("rows_loaded"),
+            F.when(F.col("valid"), loaded).cast("long").alias("rows_loaded"),
+            F.when(F.col("valid") & (F.col("null_categories") > 0), F.lit("null category")).alias("error"),
         )
         .withColumn(
             "outcome",
@@ -226,7 +210,6 @@ def run_scheduled_requests(
         )
     )
     out = f"{wh.root}/_runs/requests-{uuid.uuid4().hex[:12]}"
-    outcomes.write.mode("overwrite").parquet(out)
-    if day_list:
-        refresh_reports(wh)
-    return spark.read.parquet(out)
+    outcomes.write.parquet(out)
+    refresh_reports(wh)
+    return wh.spark.read.parquet(out)

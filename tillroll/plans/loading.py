@@ -1,171 +1,133 @@
 """Loading days into the warehouse.
 
-A load is staged before anything in the warehouse changes: the conformed batch
-is written once to a staging folder of the run, with its row count and
-constraint counters observed during that same write. Only when the counters
-are clean are the days swapped into the fact table, and the rollups of those
-days recomputed from the fact table. Staging also cuts the lineage: the
-cleaning plan runs once, and every later step reads the staged files.
+A load writes the conformed lines of its days once, checks what it wrote, adds both
+rollups of it, and only then publishes all three at once. Until then nothing in the
+warehouse has changed, so a rejected or stopped load leaves every day as it was.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.clean import clean_sales
+from tillroll.operators.clean import clean_sales, latest_deliveries
 from tillroll.operators.conform import conform_fact, load_time
-from tillroll.operators.quality import ConstraintViolation
-from tillroll.operators.rollups import agg_daily_sales, total_daily_sales
-from tillroll.schemas import FACT_COLUMNS, FACT_SCHEMA
-from tillroll.sources.warehouse import PARTITION, Warehouse
+from tillroll.operators.quality import ConstraintViolation, day_calendar
+from tillroll.operators.rollups import agg_daily_sales, total_daily_sales, total_from_daily
+from tillroll.sources.landing import Landing
+from tillroll.sources.warehouse import PARTITION, TABLES, Warehouse
 
 
 @dataclass(frozen=True)
 class Days:
-    """A set of calendar days, either an inclusive range or an explicit list."""
+    """A set of calendar days: an inclusive range, or a table with column order_date."""
 
     start: str | None = None
     end: str | None = None
-    listed: frozenset[str] | None = None
+    listed: DataFrame | None = None
 
     @staticmethod
     def range(start: str, end: str) -> Days:
         return Days(start=start, end=end)
 
-    @staticmethod
-    def of(days: Iterable[str]) -> Days:
-        return Days(listed=frozenset(days))
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per day: order_date."""
+        return day_calendar(spark, self.start, self.end) if self.listed is None else self.listed.select(PARTITION).distinct()
 
-    def all(self) -> set[str]:
-        if self.listed is not None:
-            return set(self.listed)
-        first, last = _dt.date.fromisoformat(self.start), _dt.date.fromisoformat(self.end)
-        return {(first + _dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)}
+    def of(self, rows: DataFrame, column: str = PARTITION) -> DataFrame:
+        """The rows whose date in column is one of the days."""
+        if self.listed is None:
+            return rows.where(F.col(column).between(F.lit(self.start).cast("date"), F.lit(self.end).cast("date")))
+        days = self.listed.select(F.col(PARTITION).alias("_day")).distinct()
+        return rows.join(days, F.col(column) == F.col("_day"), "left_semi")
 
-    def is_empty(self) -> bool:
-        if self.listed is not None:
-            return not self.listed
-        return self.start > self.end
 
-    def contains(self, c: Column) -> Column:
-        if self.listed is not None:
-            return c.isin([_dt.date.fromisoformat(d) for d in sorted(self.listed)])
-        return c.between(F.lit(self.start).cast("date"), F.lit(self.end).cast("date"))
+@dataclass(frozen=True)
+class Load:
+    """A load that has written its rows. per_day holds order_date, rows_loaded and
+    null_categories of each day that has rows."""
 
+    load_id: str
+    rows: DataFrame
+    per_day: DataFrame
 
-@dataclass
-class StagedBatch:
-    """A validated, conformed batch written to staging."""
+    def row_count(self) -> int:
+        return self.per_day.agg(F.sum("rows_loaded")).first()[0] or 0
 
-    rows: DataFrame
-    row_count: int
-    present: set[str] = field(default_factory=set)
 
+def current_lines(landed: DataFrame | Landing, days: Days) -> DataFrame:
+    """The current deliveries' lines that can hold sales of the given days. A landing
+    table reads those days' lines only, a plain table of landed lines all of them."""
+    if isinstance(landed, Landing):
+        landed.check_dates()
+        return landed.current_lines(days)
+    return latest_deliveries(landed)
 
-def conformed_batch(current_lines: DataFrame, days: Days, loaded_at: _dt.datetime | None = None) -> DataFrame:
+
+def conformed_batch(lines: DataFrame, days: Days, loaded_at: _dt.datetime | None = None) -> DataFrame:
     """Conformed clean lines of the given days from current landed lines."""
-    clean = clean_sales(current_lines)
-    return conform_fact(clean.where(days.contains(F.col("order_date"))), load_time(loaded_at))
-
-
-def stage_batch(batch: DataFrame, stage_dir: str, days: Days | None = None, for_rollups: bool = True) -> StagedBatch:
-    """Write a conformed batch to staging and validate it.
-
-    The counters are observed during the staging write itself, so validation
-    costs no extra pass. A null order_date, or a row dated outside the load's
-    days, raises ConstraintViolation, and so does a null category when the
-    batch also goes into the rollups (the fact table accepts it). Nothing in
-    the warehouse has changed at that point.
-    """
-    spark = batch.sparkSession
-    outside = F.lit(False) if days is None else ~F.coalesce(days.contains(F.col(PARTITION)), F.lit(False))
-    obs = Observation("staged_batch")
-    observed = batch.select(*FACT_COLUMNS).observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(PARTITION).isNull()).alias("null_date"),
-        F.count_if(F.col("category").isNull()).alias("null_category"),
-        F.count_if(outside).alias("outside_days"),
-    )
-    (
-        observed.hint("rebalance", PARTITION)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION)
-        .parquet(stage_dir)
-    )
-    m = obs.get
-    checks = ["null_date", "outside_days", *(["null_category"] if for_rollups else [])]
-    problems = {k: m[k] for k in checks if m[k]}
-    if problems:
-        raise ConstraintViolation(f"batch rejected before loading: {problems}")
-    staged = spark.read.schema(FACT_SCHEMA).parquet(stage_dir).select(*FACT_COLUMNS)
-    # Counted from what was written: an observed count can include rerun tasks.
-    per_day = {r[PARTITION].isoformat(): r["count"] for r in staged.groupBy(PARTITION).count().collect()}
-    return StagedBatch(rows=staged, row_count=sum(per_day.values()), present=set(per_day))
-
-
-def load_fact_days(wh: Warehouse, staged: StagedBatch, days: Days) -> None:
-    """Make each of the days in the fact table hold exactly its staged rows
-    (a day without staged rows is cleared); other days stay as they are."""
-    wh.replace_days("fact_sales", staged.rows, days.all(), staged.present)
-
-
-def refresh_rollups(
-    wh: Warehouse,
-    days: Days,
-    present: set[str] | None = None,
-    fact_rows: DataFrame | None = None,
-    tables: Sequence[str] = ("agg_daily_sales", "total_daily_sales"),
-) -> None:
-    """Recompute the rollups (tables) for the given days; a day without fact
-    rows leaves them.
-
-    By default the fact rows of those days are read from the fact table (the
-    filter prunes to their folders). A load passes its staged batch instead,
-    which holds exactly the new fact rows of its days, so the tables are not
-    listed or read again. The daily aggregate is written first, then the
-    total daily table from the same rows. A null category fails the job
-    before the rollups change.
-    """
-    if fact_rows is None:
-        fact_rows = wh.fact().where(days.contains(F.col(PARTITION)))
-        if present is None:
-            # From the rows, as a cleared day can still have an empty file.
-            present = {r[PARTITION].isoformat() for r in fact_rows.select(PARTITION).distinct().collect()}
-    rollups = {"agg_daily_sales": agg_daily_sales, "total_daily_sales": total_daily_sales}
-    for table in tables:
-        wh.replace_days(table, rollups[table](fact_rows), days.all(), present)
+    return conform_fact(days.of(clean_sales(lines)), load_time(loaded_at))
+
+
+def write_batch(wh: Warehouse, batch: DataFrame, days: Days) -> Load:
+    """Write a conformed batch as a new load of the fact table and count its rows.
+    A row dated outside the days raises ConstraintViolation."""
+    load_id = wh.new_load()
+    rows = wh.write(load_id, "fact_sales", batch)
+    per_day = rows.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows_loaded"), F.count_if(F.col("category").isNull()).alias("null_categories"))
+    # Read again by each later step, so it is kept: one row for each day.
+    path = f"{wh.root}/_runs/rows_per_day-{load_id}"
+    per_day.write.parquet(path)
+    per_day = wh.spark.read.schema(per_day.schema).parquet(path)
+    outside = per_day.join(days.table(wh.spark), PARTITION, "left_anti").first()
+    if outside:
+        raise ConstraintViolation(f"batch rejected before loading: {outside.rows_loaded} rows of {outside.order_date}, which isn't loaded")
+    return Load(load_id, rows, per_day)
 
 
 def load_days(
     wh: Warehouse,
-    current_lines: DataFrame,
+    lines: DataFrame,
     days: Days,
-    stage_dir: str,
     loaded_at: _dt.datetime | None = None,
-) -> StagedBatch:
-    """Replace the given days in the fact table and both rollups with the
-    conformed clean lines of those days from the current landed lines.
-
-    Days without clean lines are cleared. Clean lines of other days are not
-    loaded and other days of every table stay unchanged. Returns the staged
-    batch (rows loaded and the days that have rows).
-    """
+    tables: Sequence[str] = tuple(TABLES),
+    run: str | None = None,
+    skip_failing_days: bool = False,
+) -> Load:
+    """Replace the given days in the fact table and both rollups (or in tables alone)
+    with the conformed clean lines of those days from current landed lines.
+
+    Days without clean lines are cleared, other days of every table stay unchanged.
+    A null category can't go into the rollups: it raises ConstraintViolation before
+    anything changes or, with skip_failing_days, leaves its day as it was."""
     wh.create_schema()
-    if days.is_empty():
-        return StagedBatch(rows=wh.fact().limit(0), row_count=0, present=set())
-    staged = stage_batch(conformed_batch(current_lines, days, loaded_at), stage_dir, days)
-    load_fact_days(wh, staged, days)
-    refresh_rollups(wh, days, staged.present, staged.rows)
-    return staged
-
-
-def rows_per_staged_day(staged: StagedBatch) -> DataFrame:
-    """Rows loaded per day that has rows, from the staged batch."""
-    return staged.rows.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("rows_loaded"))
+    load = write_batch(wh, conformed_batch(lines, days, loaded_at), days)
+    rows, published = load.rows, days.table(wh.spark)
+    if set(tables) != {"fact_sales"}:
+        failing = load.per_day.where("null_categories > 0")
+        if skip_failing_days:
+            published = published.join(failing, PARTITION, "left_anti")
+            rows = rows.join(failing, PARTITION, "left_anti")
+        elif first := failing.first():
+            raise ConstraintViolation(f"batch rejected before loading: null category on {first.null_categories} rows of {first.order_date}")
+        # Days with a null category are gone by now. The rollup's own check could still
+        # meet their rows, as the optimizer may run it first.
+        daily = wh.write(load.load_id, "agg_daily_sales", agg_daily_sales(rows, fail_on_null_category=False))
+        if "total_daily_sales" in tables:
+            wh.write(load.load_id, "total_daily_sales", total_from_daily(daily))
+    wh.publish(load.load_id, tables, published, run)
+    return load
+
+
+def refresh_rollups(wh: Warehouse, days: Days, tables: Sequence[str] = ("agg_daily_sales", "total_daily_sales")) -> None:
+    """Recompute the rollups (tables) of the given days from the fact table; a day
+    without fact rows leaves them. A null category fails the job before they change."""
+    rollups = {"agg_daily_sales": agg_daily_sales, "total_daily_sales": total_daily_sales}
+    load_id, fact = wh.new_load(), days.of(wh.fact())
+    for table in tables:
+        wh.write(load_id, table, rollups[table](fact))
+    wh.publish(load_id, tables, days.table(wh.spark))
