@@ -64,7 +64,9 @@ def closest(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> Da
     compared, itself left out, or those of all other labels. A shorter vector
     counts as filled up with zeros."""
     spark = rows.sparkSession
-    groups, lanes = max(1, math.ceil(anchors.count() / GROUP)), partitions(spark)
+    groups = max(1, math.ceil(anchors.count() / GROUP))
+    # A lane has at least a bucket of rows, so that few anchors aren't sent to many lanes.
+    lanes = max(1, min(partitions(spark), math.ceil(rows.count() / BUCKET)))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     none = F.lit(None).cast("array<long>")
