@@ -97,28 +97,36 @@ def linked_sets(sets: DataFrame, rows: DataFrame) -> DataFrame:
     brief = sets.select("set_id", "n", *_BITS)
     trees = F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree")
     nodes = sets.select("set_id", "least", trees).select("set_id", F.explode(_children(F.col("tree"), 1)).alias("node"))
-    links, together = None, None
+    links, round_ = None, 0
+    together = brief.select("set_id", F.col("set_id").alias("component")).limit(0)
     while True:
+        round_ += 1
         # Sets that are alone in their node have met all they could there.
         shared = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
-        nodes = stored(nodes.join(shared, "node").join(brief, "set_id"), "path-nodes")
+        nodes = stored(_placed(nodes.join(shared, "node").join(brief, "set_id"), together), "path-nodes")
         if nodes.isEmpty():
             break
-        # A node's sets are compared with one of them first. This joins close copies,
-        # which stay together on all paths, before their pairs are looked at.
-        hubs = nodes.groupBy("node").agg(F.min_by(F.struct("set_id", "n", *_BITS), F.xxhash64("node", "set_id")).alias("y"))
-        found = _confirmed(nodes.select("node", F.struct("set_id", "n", *_BITS).alias("x")).join(hubs, "node"), sets, rows)
+        # A node's sets are compared with one of them first, at best the text that the
+        # others are copies of. This joins close copies, which stay together on all
+        # paths, before their pairs are looked at. The order in which sets are preferred
+        # is the same in all nodes, so that such pairs recur.
+        side = lambda name: F.struct("set_id", "n", "component", *_BITS).alias(name)
+        if round_ == 1:
+            usual = _usual(nodes, sets)
+        hub = F.max_by(side("hub"), F.struct(F.coalesce("usual", F.lit(0)) if round_ == 1 else F.lit(0), F.xxhash64(F.lit(round_), "set_id")))
+        hubs = nodes.join(usual, "set_id", "left").groupBy("node").agg(hub.alias("y"))
+        pairs = nodes.select("node", side("x")).join(hubs, "node").where("x.component != y.component")
+        found = _confirmed(pairs, sets, rows)
         links = found if links is None else links.unionByName(found)
         together = components(links).withColumnRenamed("node", "set_id")
 
-        placed = nodes.join(together, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        placed = _placed(nodes.drop("component"), together)
         parts = placed.groupBy("node", "component").agg(F.count(F.lit(1)).alias("_n"))
         largest = parts.groupBy("node").agg(
             F.max_by("component", F.struct("_n", "component")).alias("_largest"), (F.sum("_n") - F.max("_n")).alias("_outside")
         ).where("_outside > 0")
         placed = stored(placed.join(largest, "node"), "path-nodes")
         # Of two sets in different components, one at least lies outside the largest.
-        side = lambda name: F.struct("set_id", "n", "component", *_BITS).alias(name)
         small = placed.where(F.col("_outside") <= SMALL)
         pairs = small.where("component != _largest").select("node", side("x")).join(small.select("node", side("y")), "node")
         links = links.unionByName(_confirmed(pairs.where("x.component != y.component"), sets, rows))
@@ -128,6 +136,22 @@ def linked_sets(sets: DataFrame, rows: DataFrame) -> DataFrame:
     return links if links is not None else brief.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
 
 
+def _usual(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """set_id and usual: how often other sets of large nodes have the same smallest
+    shingles. In a group of copies it is highest for the text that they come from."""
+    large = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > SMALL).select("node")
+    some = stored(nodes.join(large, "node").select("set_id").distinct(), "sets-of-large-nodes")
+    values = sets.select("set_id", "least").join(some, "set_id").select("set_id", F.posexplode("least").alias("i", "value"))
+    # Few shingles are the smallest of so many sets, so the sets needn't be shuffled to them.
+    counts = stored(values.groupBy("i", "value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > SMALL), "usual-shingles")
+    return stored(values.join(counts, ["i", "value"]).groupBy("set_id").agg(F.sum("_n").alias("usual")), "usual-sets")
+
+
+def _placed(rows: DataFrame, together: DataFrame) -> DataFrame:
+    """rows with the component of their set_id, which alone is its own."""
+    return rows.join(together, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     """The distinct pairs (structs x and y) whose whole sets are similar enough."""
     apart = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITS), F.lit(0))
@@ -136,6 +160,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     ids = stored(likely.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct(), "likely-pairs")
     # The whole set of each is read from the document that stands for its copies.
     named = ids.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
+    # Written first, its size is known, and the sets needn't be shuffled if it is small.
+    named = stored(named, "named-sets")
     whole = stored(rows.select("set_id", "doc_id", "shingles").join(named, ["set_id", "doc_id"]), "whole-sets")
     side = lambda name: whole.select(F.col("set_id").alias(name), F.col("shingles").alias(f"_{name}"))
     common = F.size(F.array_intersect("_a", "_b"))
@@ -157,7 +183,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same = [F.first(name).alias(name) for name in ("n", "least", *_BITS)]
     sets = stored(rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *same), "sets")
     together = components(linked_sets(sets, rows)).withColumnRenamed("node", "set_id")
-    placed = sets.select("set_id", "doc_id").join(together, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = _placed(sets.select("set_id", "doc_id"), together)
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.drop("doc_id").join(smallest, "component").select("set_id", "component_id")
     component = F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
