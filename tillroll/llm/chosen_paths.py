@@ -39,6 +39,10 @@ FUNCTIONS, CHOICES = 256, 64
 #: differ on average, with a standard deviation of 4.2.
 APART = 40
 
+#: Ids of sets, 16 bytes each, that are sent to all tasks. For more, the whole sets of
+#: all documents are shuffled to them.
+SENT = 1_000_000
+
 _ODD = (np.random.default_rng(11).integers(0, 2**31, FUNCTIONS, np.uint32) * 2 + 1).astype(np.uint32)
 _BITS = [f"b{k}" for k in range(FUNCTIONS // 64)]
 
@@ -160,8 +164,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     ids = stored(likely.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct(), "likely-pairs")
     # The whole set of each is read from the document that stands for its copies.
     named = ids.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
-    # Written first, its size is known, and the sets needn't be shuffled if it is small.
     named = stored(named, "named-sets")
+    if named.count() <= SENT:
+        named = F.broadcast(named)
     whole = stored(rows.select("set_id", "doc_id", "shingles").join(named, ["set_id", "doc_id"]), "whole-sets")
     side = lambda name: whole.select(F.col("set_id").alias(name), F.col("shingles").alias(f"_{name}"))
     common = F.size(F.array_intersect("_a", "_b"))
