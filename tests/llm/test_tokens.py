@@ -138,8 +138,9 @@ def test_byte_pairs_as_the_library_has_them(docs, no_docs, texts, tokenizers):
     assert byte_pair.encoded(no_docs, ranks).count() == 0
 
 
-def test_stretches_keep_words_whole():
+def test_words_are_split_as_the_pattern_says(spark):
     library, draw = regex.compile(PRE_TOKENS), random.Random(6)
-    for _ in range(5000):
-        text = "".join(draw.choice([" ", " ", "\n", "\u00a0", "a", "é", "1", "'s", "'", "!"]) for _ in range(9))
-        assert [w for s in byte_pair.stretches(text) for w in byte_pair.words_of(s)] == library.findall(text)
+    texts = ["".join(draw.choice([" ", " ", "\n", "\u00a0", "a", "é", "1", "'s", "'", "!", "日", "🙂"]) for _ in range(9)) for _ in range(5000)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", byte_pair.words_of("text").alias("words"))
+    for r in rows.collect():
+        assert r.words == library.findall(r.text)

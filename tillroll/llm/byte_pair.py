@@ -1,41 +1,37 @@
-"""Byte-level BPE: encoding folds ranked merges over the bytes of each distinct
-word, decoding concatenates the bytes of tokens.
+"""Byte-level BPE: encoding folds ranked merges over the bytes of words,
+decoding concatenates the bytes of tokens.
 
-The fold runs in Spark's higher-order functions, once for each distinct word of the
-corpus, with the merges as a literal in the plan. Tasks then put the ids of the
-words in place of the texts. They hold the ids of the most frequent words, a bounded
-number; those of a document's other words are joined to it.
+The fold runs in Spark's higher-order functions, with the merges as a literal in
+the plan. Words that recur are folded once for the whole corpus, and tasks hold
+their ids, a bounded number. The words left, nearly all of which occur once, are
+folded where their document is read, so no text is ever shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-import regex
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import mapped, stored
 from tillroll.llm.tokens import PRE_TOKENS
 
-#: Frequent words whose ids every task holds, at most.
-FREQUENT_WORDS = 200_000
+#: Frequent words whose ids every task holds, at most; about 30 bytes each.
+FREQUENT_WORDS = 1_000_000
 #: Lists that the literal of merges is spread over; a prime.
 PLACES = 49_999
 #: The rank of a pair that doesn't merge; above all ranks.
 NO_MERGE = 2**31 - 1
-#: Split stretches of text that a worker remembers.
-REMEMBERED = 200_000
 
-# Python counts more characters as white space than Unicode does.
-_WORDS = regex.compile(PRE_TOKENS.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
-_WIDE_SPACE, _SINGLE_SPACE = re.compile(r" \s|\s "), re.compile(r"(?<=\S) (?=\S)")
+# Java's \s is ASCII only.
+_WORDS = PRE_TOKENS.replace(r"[^\s", r"[^\p{IsWhite_Space}").replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,17 +40,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
 
 
-def stretches(text: str) -> list[str]:
-    """The text cut before single spaces, where a word always begins. Stretches
-    recur, so that few of them need the word pattern."""
-    first, *others = _SINGLE_SPACE.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
-    return [first, *(" " + s for s in others)]
-
-
-@lru_cache(REMEMBERED)
-def words_of(stretch: str) -> tuple[str, ...]:
-    """The words (pre-tokens) of a stretch."""
-    return tuple(_WORDS.findall(stretch))
+def words_of(text: str) -> Column:
+    """The words (pre-tokens) of a column of texts; a null text has none.
+    Letters count as such from the Unicode version that Java knows."""
+    return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_WORDS), F.lit(0))
 
 
 def _merges(ranks: dict[bytes, int]) -> str:
@@ -98,93 +87,81 @@ def folded(word: str, ranks: dict[bytes, int]) -> str:
         (s, i) -> if(coalesce(array_min(s.r), {NO_MERGE}) = {NO_MERGE}, s, {step}), s -> array_join(s.p, ',')))[0]"""
 
 
-def encoded_words(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
-    """word, n (its occurrences) and ids of each distinct word of the texts."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter()
-            for text in batch.column(0):
-                found.update(stretches(text.as_py() or ""))
-            words = defaultdict(int)
-            for stretch, n in found.items():
-                for word in words_of(stretch):
-                    words[word] += n
-            yield pa.record_batch([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
-
-    words = mapped(docs.select(text_col), counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    tokens = docs.sparkSession.createDataFrame([(bytearray(t), r) for t, r in ranks.items()], "token binary, rank int")
-    whole = words.join(tokens, F.encode("word", "UTF-8") == F.col("token"), "left")
-    return stored(whole.selectExpr("word", "n", f"coalesce(cast(rank AS string), {folded('word', ranks)}) AS ids"), "word-ids")
-
-
 def frequent(words: DataFrame, most: int) -> DataFrame:
-    """The words of the highest counts, `most` at most. Words of about the same
-    count are taken or left together."""
+    """The words of the highest counts, `most` at most, among those that recur.
+    Words of about the same count are taken or left together."""
     level = F.floor(F.log2("n") * 16)
     least, taken = None, 0
-    for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+    for row in words.where("n > 1").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
         taken += row["count"]
         if taken > most:
             break
         least = row.level
-    return words.where(level >= F.lit(least).cast("long"))
+    return words.where((F.col("n") > 1) & (level >= F.lit(least).cast("long")))
+
+
+def known_words(docs: DataFrame, ranks: dict[bytes, int], text_col: str, most: int) -> pa.Table:
+    """word and ids of the texts' `most` frequent words and of all words that
+    are tokens themselves."""
+    tokens = {}
+    for token, rank in ranks.items():
+        try:
+            tokens[token.decode()] = str(rank)
+        except UnicodeDecodeError:  # a part of a character is no word
+            pass
+    counts = docs.select(F.explode(words_of(text_col)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    folds = frequent(stored(counts, "word-counts"), most).selectExpr("word", f"{folded('word', ranks)} AS ids")
+    whole = pa.table({"word": pa.array(tokens.keys(), pa.string()), "ids": pa.array(tokens.values(), pa.string())})
+    # Tokens come first: a lookup finds the first of equal words.
+    return pa.concat_tables([whole, folds.toArrow().cast(whole.schema)]).combine_chunks()
 
 
 def encoded(
     docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", held: int = FREQUENT_WORDS
 ) -> DataFrame:
     """Per row of docs: doc_id, n_tokens and ids, the text's token ids as decimals
-    joined by commas. A null or empty text has no ids, an empty string. Tasks hold
-    the ids of `held` frequent words; the result doesn't depend on it."""
-    words = encoded_words(docs, ranks, text_col)
-    known = {r.word: r.ids for r in frequent(words, held).select("word", "ids").collect()}
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    texts = texts.withColumn("part", F.xxhash64("doc_id", "text"))
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        missing = lru_cache(REMEMBERED)(lambda stretch: [w for w in words_of(stretch) if w not in known])
-        for batch in batches:
-            parts, found = [], []
-            for part, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                new = {w for stretch in set(stretches(text.as_py() or "")) for w in missing(stretch)}
-                parts += [part] * len(new)
-                found += new
-            yield pa.record_batch([pa.array(parts, pa.int64()), pa.array(found, pa.string())], ["part", "word"])
-
-    def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(REMEMBERED)
-        def common(stretch: str) -> str | None:
-            ids = [known.get(w) for w in words_of(stretch)]
-            return None if None in ids else ",".join(ids)
-
+    joined by commas. A null or empty text has no ids, an empty string; rows that
+    repeat an id each get their own result. Tasks hold the ids of `held` frequent
+    words; the result doesn't depend on it."""
+    known = known_words(docs, ranks, text_col, held)
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text as runs: the ids of known words, then a word to fold."""
+        words, word_ids = known["word"].combine_chunks(), known["ids"].combine_chunks()
         for batch in batches:
-            ids = []
-            for text, rare in zip(batch.column(1), batch.column(2)):
-                own = dict(rare.as_py() or ())
-                found = (
-                    common(s) or ",".join(known.get(w) or own[w] for w in words_of(s)) for s in stretches(text.as_py() or "")
-                )
-                ids.append(",".join(filter(None, found)))
-            counts = pa.array([i.count(",") + 1 if i else 0 for i in ids], pa.int64())
-            yield pa.record_batch([batch.column(0), counts, pa.array(ids, pa.string())], ["doc_id", "n_tokens", "ids"])
-
-    rare = (
-        mapped(texts.select("part", "text"), others, "part long, word string").distinct()
-        .join(words.select("word", "ids"), "word")
-        .groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("word", "ids"))).alias("rare"))
+            lists = batch.column("words")
+            coded = lists.flatten().dictionary_encode()
+            codes = coded.indices.to_numpy()
+            places = pc.index_in(coded.dictionary, value_set=words)
+            ids = np.array([*word_ids.take(places).to_pylist(), None], object)[codes]
+            new = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False)[codes]) if len(codes) else codes
+            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            runs, ahead, last = [], [0], np.searchsorted(new, ends)
+            for (start, end), (a, b) in zip(pairwise(ends), pairwise(last)):
+                for at in new[a:b]:
+                    runs.append(",".join(ids[start:at]) or None)
+                    start = at + 1
+                runs.append(",".join(ids[start:end]) or None)
+                ahead.append(len(runs))
+            folds = np.full(len(runs), -1)
+            folds[np.setdiff1d(np.arange(len(runs)), np.array(ahead[1:]) - 1)] = codes[new]
+            unknown = coded.dictionary.take(pa.array(folds, mask=folds < 0))
+            parts = pa.StructArray.from_arrays([pa.array(runs, pa.string()), unknown], ["ids", "word"])
+            yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ahead, pa.int32()), parts)], ["doc_id", "runs"])
+
+    split = docs.select(F.col(id_col).cast("long").alias("doc_id"), words_of(text_col).alias("words"))
+    runs = mapped(split, looked_up, "doc_id long, runs array<struct<ids string, word string>>")
+    ids = f"array_join(flatten(transform(runs, run -> array(run.ids, {folded('run.word', ranks)}))), ',')"
+    return runs.selectExpr("doc_id", f"{ids} AS ids").selectExpr(
+        "doc_id", "if(ids = '', 0L, 1L + length(ids) - length(replace(ids, ',', ''))) AS n_tokens", "ids"
     )
-    whole = texts.join(rare.hint("shuffle_hash"), "part", "left").select("doc_id", "text", "rare")
-    return mapped(whole, replaced, "doc_id long, n_tokens long, ids string")
 
 
 def decoded(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """rows of `encoded` with column `bytes`, the bytes behind their ids."""
-    pieces = {str(rank): token for token, rank in ranks.items()} | {"": b""}
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [b"".join(map(pieces.__getitem__, ids.as_py().split(","))) for ids in batch.column("ids")]
-            yield batch.append_column("bytes", pa.array(found, pa.binary()))
-
-    return mapped(rows, joined, "doc_id long, n_tokens long, ids string, bytes binary")
+    pieces = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        pieces[rank] = token.hex()
+    pieces = f"from_json('{json.dumps(pieces)}', 'array<string>')"
+    joined = f"transform(array({pieces}), pieces -> array_join(transform(split(ids, ','), id -> get(pieces, cast(id AS int))), ''))[0]"
+    return rows.withColumn("bytes", F.expr(f"unhex(if(ids = '', '', {joined}))"))
