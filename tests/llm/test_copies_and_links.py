@@ -38,6 +38,11 @@ def test_copies_keep_the_largest_id(docs, no_docs, texts):
     assert copy_groups(no_docs).count() == 0
 
 
+def test_repeated_ids_lose_no_text(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (3, None), (3, "c")], "doc_id long, text string")
+    assert {tuple(r) for r in without_copies(rows).collect()} == {(1, "b"), (2, "a"), (3, None), (3, "c")}
+
+
 def shingles(text):
     words = (text or "").encode().lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

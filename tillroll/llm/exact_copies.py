@@ -43,7 +43,10 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of docs that stay, with all their columns. Rows without an id
-    can't be told apart, so they all stay."""
-    dropped = copy_groups(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    """The rows of docs that stay, with all their columns. Rows that repeat an id
+    are judged by their own texts. Rows without an id can't be told apart, so
+    they all stay."""
+    dropped = copy_groups(docs, id_col, text_col).where("NOT kept")
+    dropped = dropped.select(F.col("doc_id").alias("_dropped"), F.col("text_sha256").alias("_dropped_text"))
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+    return docs.join(dropped, (F.col(id_col) == F.col("_dropped")) & (digest == F.col("_dropped_text")), "left_anti")
