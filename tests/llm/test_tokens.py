@@ -138,6 +138,15 @@ def test_byte_pairs_as_the_library_has_them(docs, no_docs, texts, tokenizers):
     assert byte_pair.encoded(no_docs, ranks).count() == 0
 
 
+def test_long_words_take_no_longer_than_their_length_asks(spark, tokenizers):
+    ranks = byte_pair.read_ranks(os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken"))
+    library, draw = tiktoken.Encoding("own", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}), random.Random(8)
+    texts = ["".join(draw.choices("etaoinshrdluéñ日", k=n)) for n in [300] * 50 + [100_000]] + ["a" * 5000, "ab" * 3000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in byte_pair.encoded(rows, ranks).collect():
+        assert r.ids == ",".join(map(str, library.encode_ordinary(texts[r.doc_id])))
+
+
 def test_words_are_split_as_the_pattern_says(spark):
     library, draw = regex.compile(PRE_TOKENS), random.Random(6)
     texts = ["".join(draw.choice([" ", " ", "\n", "\u00a0", "a", "é", "1", "'s", "'", "!", "日", "🙂"]) for _ in range(9)) for _ in range(5000)]

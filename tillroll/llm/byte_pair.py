@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +29,11 @@ FREQUENT_WORDS = 1_000_000
 PLACES = 49_999
 #: The rank of a pair that doesn't merge; above all ranks.
 NO_MERGE = 2**31 - 1
+#: Bytes from which a word is folded one rank at a time, not one pair at a time.
+LONG_WORD = 200
+#: Long words are folded as strings of one character an id, from this one on. It
+#: and those behind it mean nothing in patterns, as far as the surrogates.
+FIRST_CHARACTER, SURROGATES = 0x100, 0xD800
 
 # Java's \s is ASCII only.
 _WORDS = PRE_TOKENS.replace(r"[^\s", r"[^\p{IsWhite_Space}").replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}")
@@ -64,7 +69,8 @@ def folded(word: str, ranks: dict[bytes, int]) -> str:
 
     The fold keeps the word's ids and, for each two neighbours, the id they would
     merge to, which is also the merge's rank. Each step merges the leftmost pair
-    of the lowest rank and looks up the two pairs that this changes."""
+    of the lowest rank and looks up the two pairs that this changes. In a long
+    word each step merges all pairs of the lowest rank."""
     none = "cast(array() AS array<bigint>)"
     single = f"from_json('{json.dumps([ranks[bytes([b])] for b in range(256)])}', 'array<bigint>')"
 
@@ -83,8 +89,38 @@ def folded(word: str, ranks: dict[bytes, int]) -> str:
     singles = f"transform(split(decode(encode({word}, 'UTF-8'), 'ISO-8859-1'), ''), c -> get({single}, ascii(c)))"
     start = f"""transform(array({singles}), p -> named_struct('p', p, 'r',
         if(size(p) < 2, {none}, transform(sequence(1, greatest(size(p) - 1, 1)), i -> {merge("p[i - 1]", "p[i]")}))))[0]"""
-    return f"""transform(array({_merges(ranks)}), merges -> aggregate(sequence(1, octet_length({word})), {start},
-        (s, i) -> if(coalesce(array_min(s.r), {NO_MERGE}) = {NO_MERGE}, s, {step}), s -> array_join(s.p, ',')))[0]"""
+    short = f"""aggregate(sequence(1, octet_length({word})), {start},
+        (s, i) -> if(coalesce(array_min(s.r), {NO_MERGE}) = {NO_MERGE}, s, {step}), s -> array_join(s.p, ','))"""
+    long = _folded_long(singles, word, ranks, merge)
+    return f"transform(array({_merges(ranks)}), merges -> if(octet_length({word}) < {LONG_WORD}, {short}, {long}))[0]"
+
+
+def _folded_long(singles: str, word: str, ranks: dict[bytes, int], merge: Callable[[str, str], str]) -> str:
+    """SQL for the ids of a long word, from the ids of its bytes. The fold keeps
+    the word and the ranks of its merges, each once."""
+    if max(ranks.values()) + FIRST_CHARACTER >= SURROGATES:
+        raise ValueError(f"ids from {SURROGATES - FIRST_CHARACTER} on have no character")
+    characters, pairs = [""] * (max(ranks.values()) + 1), [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        characters[rank] = chr(FIRST_CHARACTER + rank)
+        halves = ((ranks.get(token[:i]), ranks.get(token[i:])) for i in range(1, len(token)))
+        pairs[rank] = "|".join(chr(FIRST_CHARACTER + a) + chr(FIRST_CHARACTER + b) for a, b in halves if None not in (a, b))
+    lists = [f"from_json('{json.dumps(x, ensure_ascii=False)}', 'array<string>')" for x in (characters, pairs)]
+
+    def found(text: str, pattern: str) -> str:
+        left, right = (f"cast(ascii({x}) - {FIRST_CHARACTER} AS bigint)" for x in ("pair", "substr(pair, 2)"))
+        return f"transform(array_distinct(regexp_extract_all({text}, {pattern}, 1)), pair -> {merge(left, right)})"
+
+    start = f"""transform(array(array_join(transform({singles}, id -> get(lists.characters, cast(id AS int))), '')),
+        t -> named_struct('t', t, 'r', array_distinct({found("t", "'(?s)(?=(..))'")})))[0]"""
+    around = "concat('(?s)(?=(', c, '.|.', c, '))')"
+    step = f"""transform(array(cast(array_min(s.r) AS int)), rank -> transform(array(get(lists.characters, rank)), c ->
+        transform(array(regexp_replace(s.t, get(lists.pairs, rank), c)), t -> named_struct(
+            't', t, 'r', array_distinct(concat(array_remove(s.r, cast(rank AS bigint)), {found("t", around)}))))[0])[0])[0]"""
+    return f"""transform(array(named_struct('characters', {lists[0]}, 'pairs', {lists[1]})), lists ->
+        aggregate(sequence(1, octet_length({word})), {start},
+            (s, i) -> if(coalesce(array_min(s.r), {NO_MERGE}) = {NO_MERGE}, s, {step}),
+            s -> array_join(transform(split(s.t, ''), c -> ascii(c) - {FIRST_CHARACTER}), ',')))[0]"""
 
 
 def frequent(words: DataFrame, most: int) -> DataFrame:
