@@ -101,3 +101,14 @@ def test_a_third_of_all_rows_takes_no_more_shards_than_it_fills(spark):
     cuts = {r.link: r.n_shards for r in cut_links(balanced_shards(spark.createDataFrame(rows, "id long, link string"), 16)).collect()}
     assert cuts.pop("hot") == 6
     assert len(cuts) == 200 and set(cuts.values()) == {1}
+
+
+def test_shards_follow_links_from_document_to_document(spark):
+    # Paths of six documents: each knows only the next, and documents without links fill up.
+    nodes = spark.range(400)
+    pairs = [(d, f"{d}-{d + 1}") for d in range(240) if d % 6 < 5]
+    links = spark.createDataFrame([r for d, name in pairs for r in ((d, name), (d + 1, name))] + [(9999, "0-1"), (3, None)], "id long, link string")
+    shard = {r.id: r.shard for r in balanced_shards(nodes, 4, links).collect()}
+    assert sorted(Counter(shard.values()).values()) == [100] * 4
+    # Dealt out at random, three quarters of all links are cut.
+    assert sum(shard[d] != shard[d + 1] for d, _ in pairs) <= len(pairs) // 4

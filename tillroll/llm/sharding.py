@@ -1,109 +1,133 @@
 """Even shards that keep linked documents together: balanced label propagation.
 
-Documents start in shards of equal row counts, and every group of linked
-documents takes the shard where most of its rows are. All members of a group are
-neighbours, so they agree after one round. Groups are admitted from the largest
-on. One that finds its shard full goes on to the next with room for it; only a
-group that no shard has room for is split, over as few of them as possible.
+Documents start in shards of equal row counts. In each round every linked document
+asks for the shard where most of its neighbours are, and each shard admits as many
+as its quota of rows allows, those with the most neighbours first. A full shard is
+closed to documents that rank behind its last one, so they ask elsewhere, and
+their neighbours follow. Rounds end when they bring no more neighbours together.
 Documents without links may live anywhere and fill the places that stay open, so
 the shards keep their row counts, whatever the links look like.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import numbered, partitions, stored
 
+#: Rounds without a better placement after which the best one is taken.
+PATIENCE = 3
 
-def balanced_shards(nodes: DataFrame, shards: int) -> DataFrame:
+#: Documents with more neighbours than this are ranked in several tasks.
+MANY = 10_000
+
+
+def balanced_shards(nodes: DataFrame, shards: int, links: DataFrame | None = None) -> DataFrame:
     """nodes with columns shard (0 to shards - 1) and slot (from 0 without gaps
     in each shard). The shards' row counts differ by one at most.
 
-    nodes: `id`, a unique long, and `link`, a value that linked rows share; a
-    null link stands for no links. Rows of one link that exceed a shard's size
-    spread over as many shards as they need. An empty table gives no rows."""
+    nodes: `id`, a unique long. links: `id` and `link`, a value that neighbours
+    share: two rows for a pair, or one for each member of a group. A document may
+    have many links. Without links, the column `link` of nodes holds one for each
+    row. A null link stands for none, and links of ids not in nodes are ignored.
+    Groups that exceed a shard's size spread over as few shards as have room. An
+    empty table gives no rows."""
     spark = nodes.sparkSession
     lanes = partitions(spark)
     by_id, order = F.pmod(F.xxhash64("id"), F.lit(lanes)), [F.xxhash64("id"), "id"]
 
-    start = numbered(stored(nodes.withColumn("_all", F.lit(0)), "shard-links"), ["_all"], by_id, order, "_n")
-    start = stored(start.withColumn("_home", (F.col("_n") % shards).cast("int")).drop("_n", "_all"), "shards")
-    votes = start.where("link IS NOT NULL").groupBy("link", "_home").agg(F.count(F.lit(1)).alias("_votes"))
-    # Ties go to a shard that depends on the link, so that groups spread evenly.
-    strongest = F.max_by("_home", F.struct("_votes", F.xxhash64("link", "_home")))
-    groups = stored(votes.groupBy("link").agg(strongest.alias("_home"), F.sum("_votes").alias("_size")).where("_size > 1"), "shard-groups")
-
-    # Groups of one home and size are alike: their numbers decide where they go.
-    kinds = {(r._home, r._size): r["count"] for r in groups.groupBy("_home", "_size").count().collect()}
+    start = numbered(stored(nodes.withColumn("_all", F.lit(0)), "shard-nodes"), ["_all"], by_id, order, "_n")
+    start = stored(start.withColumn("_home", (F.col("_n") % shards).cast("int")).drop("_n", "_all"), "shard-homes")
     rows = start.count()
-    targets, parts = _admitted(kinds, [rows // shards + (s < rows % shards) for s in range(shards)])
-    targets = F.broadcast(spark.createDataFrame(targets, "_home int, _size long, _first long, _last long, shard int, _pool int"))
-    parts = F.broadcast(spark.createDataFrame(parts, "_pool int, _first long, _last long, shard int"))
-    by_link = F.pmod(F.xxhash64("link"), F.lit(lanes))
-    found = (
-        numbered(groups, ["_home", "_size"], by_link, ["link"], "_n").join(targets, ["_home", "_size"])
-        .where("_n >= _first AND _n < _last").select("link", "shard", "_pool")
-    )
-    placed = stored(start.drop("_home").join(found, "link", "left"), "shards")
-    pooled = placed.where("shard IS NULL").drop("shard").withColumn("_pool", F.coalesce("_pool", F.lit(0)))
-    dealt = numbered(pooled, ["_pool"], by_id, order, "_n").join(parts, "_pool").where("_n >= _first AND _n < _last")
+    quotas = [rows // shards + (s < rows % shards) for s in range(shards)]
+
+    places = _propagated(start.select("id", "_home"), start if links is None else links, quotas)
+    taken = {r["_shard"]: r["count"] for r in places.groupBy("_shard").count().collect()}
+    open_places, first = [], 0
+    for s, quota in enumerate(quotas):
+        free = quota - taken.get(s, 0)
+        open_places.append((first, first + free, s))
+        first += free
+    open_places = F.broadcast(spark.createDataFrame(open_places, "_first long, _last long, _open int"))
+
+    placed = stored(start.drop("_home").join(places, "id", "left").withColumn("_all", F.lit(0)), "shard-places")
     columns = [*nodes.columns, "shard"]
-    placed = stored(placed.where("shard IS NOT NULL").select(columns).unionByName(dealt.select(columns)), "shards")
-    return numbered(placed, ["shard"], by_id, order, "slot")
-
-
-def _admitted(kinds: dict[tuple[int, int], int], sizes: list[int]) -> tuple[list, list]:
-    """Where groups go, given how many there are of each (home, size).
-
-    Targets: (home, size, first and last number among these groups, shard, pool).
-    A group without a shard is a pool of rows that is split; pool 0 are the rows
-    without links. Parts: (pool, first and last number among its rows, shard).
-
-    Groups stay at home if they can, unless looking for the tightest shard each
-    time cuts fewer rows off."""
-    plans = [_plan(kinds, list(sizes), at_home) for at_home in (True, False)]
-    return min(plans, key=lambda plan: plan[2])[:2]
-
-
-def _plan(kinds: dict, room: list[int], at_home: bool) -> tuple[list, list, int]:
-    """Targets and parts, see _admitted, and how many rows lie outside the
-    largest part of their group."""
-    targets, parts, cut = [], [], 0
-
-    def tightest(n: int) -> int | None:
-        return min((s for s, free in enumerate(room) if free >= n), key=room.__getitem__, default=None)
-
-    def split(pool: int, n: int) -> int:
-        first, largest = 0, 0
-        while first < n:
-            shard = tightest(n - first)
-            if shard is None:
-                shard = max(range(len(room)), key=room.__getitem__)
-            taken = min(n - first, room[shard])
-            parts.append((pool, first, first + taken, shard))
-            room[shard] -= taken
-            first, largest = first + taken, max(largest, taken)
-        return n - largest
-
-    pools = 0
-    for (home, n), count in sorted(kinds.items(), key=lambda kind: (-kind[0][1], kind[0][0])):
-        first = 0
-        while first < count:
-            shard = home if at_home and room[home] >= n else tightest(n)
-            if shard is None:
-                pools += 1
-                targets.append((home, n, first, first + 1, None, pools))
-                cut += split(pools, n)
-                first += 1
-            else:
-                last = min(count, first + room[shard] // n)
-                targets.append((home, n, first, last, shard, None))
-                room[shard] -= n * (last - first)
-                first = last
-    split(0, sum(room))
-    return targets, parts, cut
+    settled = placed.where("_shard IS NOT NULL").withColumnRenamed("_shard", "shard").select(columns)
+    others = numbered(placed.where("_shard IS NULL"), ["_all"], by_id, order, "_n")
+    dealt = others.join(open_places, F.expr("_n >= _first AND _n < _last")).withColumnRenamed("_open", "shard").select(columns)
+    return numbered(stored(settled.unionByName(dealt), "shards"), ["shard"], by_id, order, "slot")
+
+
+def _propagated(homes: DataFrame, links: DataFrame, quotas: list[int]) -> DataFrame:
+    """id and _shard of linked documents; those that found no place are missing."""
+    named = links.where("link IS NOT NULL").select("id", F.xxhash64("link").alias("_link")).distinct()
+    named = stored(named.join(homes, "id", "left_semi"), "shard-links")
+    sizes = named.groupBy("_link").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    linked = stored(named.join(sizes, "_link"), "shard-links")
+    # Who goes first: more neighbours, then by link, so that a group stays together.
+    ranks = linked.groupBy("id").agg((-F.sum("_size")).alias("_rank"), F.min("_link").alias("_main"))
+    places = stored(ranks.join(homes.withColumnRenamed("_home", "_shard"), "id"), "shard-round")
+    linked = linked.select("id", "_link")
+
+    best, most, since, turn = places, -1, 0, 0
+    bars: dict[int, tuple[int, int]] = {}
+    while True:
+        asks = stored(_asked(places, linked, len(quotas), bars, turn), "shard-asks")
+        together = asks.agg(F.sum("_together")).first()[0] or 0
+        best, most, since = (places, together, 0) if together > most else (best, most, since + 1)
+        if since == PATIENCE or asks.where("NOT _wish <=> _shard").isEmpty():
+            return best.where("_shard IS NOT NULL").select("id", "_shard")
+        places = stored(_admitted(asks, quotas), "shard-round")
+        last = places.where("_shard IS NOT NULL").groupBy("_shard").agg(
+            F.count(F.lit(1)).alias("n"), F.max(F.struct("_rank", "_main")).alias("last")
+        )
+        bars = {r["_shard"]: tuple(r["last"]) for r in last.collect() if r["n"] == quotas[r["_shard"]]}
+        turn += 1
+
+
+def _asked(places: DataFrame, linked: DataFrame, shards: int, bars: dict, turn: int) -> DataFrame:
+    """places with _wish, the shard that each document asks for, and _together,
+    how many neighbours share its present one.
+
+    A document counts itself once, so members of a group see the same counts and
+    agree. Ties are drawn anew each turn, alike for all documents of a link."""
+    here = linked.join(places.select("id", "_shard"), "id")
+    counts = here.groupBy("_link").agg(*[F.count_if(F.col("_shard") == s).alias(f"_in{s}") for s in range(shards)])
+    votes = linked.join(counts, "_link").groupBy("id").agg(
+        F.count(F.lit(1)).alias("_links"), *[F.sum(f"_in{s}").alias(f"_in{s}") for s in range(shards)]
+    )
+
+    def wish(s: int) -> Column:
+        at_home = F.coalesce(F.col("_shard") == s, F.lit(False))
+        found = F.col(f"_in{s}") - F.when(at_home, F.col("_links") - 1).otherwise(0)
+        choice = F.struct(found.alias("votes"), F.xxhash64("_main", F.lit(s), F.lit(turn)).alias("draw"), F.lit(s).alias("shard"))
+        if s not in bars:
+            return choice
+        rank, main = bars[s]
+        ahead = (F.col("_rank") < rank) | ((F.col("_rank") == rank) & (F.col("_main") < main))
+        return F.when(at_home | ahead, choice)
+
+    together = sum((F.when(F.col("_shard") == s, F.col(f"_in{s}") - F.col("_links")).otherwise(0) for s in range(shards)), F.lit(0))
+    return places.join(votes, "id").select(
+        *places.columns, F.array_max(F.array(*map(wish, range(shards))))["shard"].alias("_wish"), together.alias("_together")
+    )
+
+
+def _admitted(asks: DataFrame, quotas: list[int]) -> DataFrame:
+    """The next places: each shard takes those that rank first among all who ask
+    for it. The others have no shard until the next round."""
+    lanes = partitions(asks.sparkSession)
+    many, moves = F.col("_rank") < -MANY, (~F.col("_wish").eqNullSafe(F.col("_shard"))).cast("long")
+    # Lanes follow the order of ranks. Large groups take several, residents first.
+    lane = F.struct(
+        F.col("_rank"), F.when(many, F.col("_main")).otherwise(F.shiftright("_main", 57)),
+        F.when(many, moves * lanes + F.pmod(F.xxhash64("id"), F.lit(lanes))).otherwise(0),
+    )
+    ranked = numbered(asks.where("_wish IS NOT NULL"), ["_wish"], lane, ["_main", moves, "id"], "_n")
+    quota = F.element_at(F.array(*map(F.lit, quotas)), F.col("_wish") + 1)
+    taken = ranked.select("id", "_rank", "_main", F.when(F.col("_n") < quota, F.col("_wish")).alias("_shard"))
+    return taken.unionByName(asks.where("_wish IS NULL").select(taken.columns))
 
 
 def cut_links(placed: DataFrame) -> DataFrame:
