@@ -3,8 +3,8 @@
 A rule names a host, with all its subdomains, and the start of a path. Each URL
 is expanded into the expressions that could be such a rule: every suffix of its
 host with every prefix of its path that ends in a slash. Expressions meet rules
-in an equi-join on a short hash; full digests then confirm a match, and of the
-confirmed rules the longest decides.
+on a short hash first, which only few pass; full digests then confirm a match, and
+of the confirmed rules the longest decides.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Hex digits of the digest that expressions and rules are joined on.
-SHORT_DIGITS = 8
 
 
 def host_of(url: Column) -> Column:
@@ -28,6 +26,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def short(expression: Column) -> Column:
+    """The first 32 bits of a quick hash."""
+    return F.shiftright(F.xxhash64(expression), 32)
+
+
+def digest(expression: Column) -> Column:
+    """The full digest that tells expressions apart."""
+    return F.sha2(expression.cast("binary"), 256)
+
+
 def judged(urls: DataFrame, rules: DataFrame, url_col: str = "url", otherwise: str = "allow") -> DataFrame:
     """urls with host, path, rule (host and path of the rule that decides, or
     null) and verdict (that rule's, or `otherwise`).
@@ -42,7 +50,7 @@ def judged(urls: DataFrame, rules: DataFrame, url_col: str = "url", otherwise: s
         rules.groupBy("host", "path").agg(F.max("verdict").alias("_verdict"))
         .select(
             F.concat("host", "path").alias("_rule"), F.length("host").alias("_rule_host"), "_verdict",
-            F.sha2(F.concat("host", "path").cast("binary"), 256).alias("_rule_digest"),
+            short(F.concat("host", "path")).alias("_short"), digest(F.concat("host", "path")).alias("_digest"),
             F.size(F.split("host", r"\.")).alias("_labels"), (F.size(F.split("path", "/")) - 1).alias("_slashes"),
         )
     )
@@ -62,13 +70,13 @@ def judged(urls: DataFrame, rules: DataFrame, url_col: str = "url", otherwise: s
         .withColumn("_n", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), most_labels))))
         .withColumn("_tail", F.array_join(F.slice(labels, -F.col("_n"), F.col("_n")), "."))
         .withColumn("_m", F.explode(F.sequence(F.lit(1), F.least(F.size(steps) - 1, most_slashes))))
-        .withColumn("_digest", F.sha2(F.concat("_tail", F.array_join(F.slice(steps, 1, F.col("_m")), "/"), F.lit("/")).cast("binary"), 256))
-        .select("_host", "_folder", "_digest")
+        .withColumn("_expression", F.concat("_tail", F.array_join(F.slice(steps, 1, F.col("_m")), "/"), F.lit("/")))
+        .select("_host", "_folder", "_expression", short(F.col("_expression")).alias("_short"))
     )
-    short = lambda digest: F.substring(digest, 1, SHORT_DIGITS)
+    likely = expressions.join(known.select("_short"), "_short", "left_semi")
     best = F.max(F.struct(F.length("_rule").alias("length"), "_rule_host", "_rule", "_verdict")).alias("_best")
     decided = (
-        expressions.join(known, (short("_digest") == short("_rule_digest")) & (F.col("_digest") == F.col("_rule_digest")))
+        likely.select("_host", "_folder", digest(F.col("_expression")).alias("_digest")).join(known, "_digest")
         .groupBy("_host", "_folder").agg(best)
     )
     return (
