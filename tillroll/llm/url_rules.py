@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def host_of(url: Column) -> Column:
     """What follows the first '://', up to '/', '?', '#' or the end, with A-Z
     in lower case; empty without '://'."""
