@@ -10,7 +10,8 @@
         --start 2026-01-01 --end 2026-06-30 [--chunk-days 31]
 
 --landed is the landing table that load-csv fills; --inbox a folder of delivered CSV
-files, of which load-csv loads the new ones; --lists holds product_catalog.parquet and
+files, of which load-csv loads the new ones. Each run of seed is a delivery of its own,
+which replaces earlier files of its dates when it is loaded. --lists holds product_catalog.parquet and
 sales_regions.parquet. The Spark session comes from the environment
 (spark-submit or a local default).
 """
@@ -18,6 +19,7 @@ sales_regions.parquet. The Spark session comes from the environment
 from __future__ import annotations
 
 import argparse
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -72,10 +74,12 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "seed":
         from tillroll.plans.seed import seed_raw_files
+        from tillroll.sources.csv import delivery_folder
 
         catalog = spark.read.parquet(f"{args.lists}/product_catalog.parquet")
         regions = spark.read.parquet(f"{args.lists}/sales_regions.parquet")
-        seed_raw_files(catalog, regions, args.start, args.end, args.out, args.rows, args.seed)
+        out = delivery_folder(args.out, datetime.now(timezone.utc))
+        seed_raw_files(catalog, regions, args.start, args.end, out, args.rows, args.seed)
     elif args.command == "load-csv":
         files = load_csv_deliveries(args.inbox, Landing(spark, args.landed), Warehouse(spark, args.warehouse))
         print(f"{files} new files loaded")
