@@ -86,3 +86,11 @@ def test_copies_are_spread_among_the_lines(spark):
             places.append(place)
         seen.add(row)
     assert len(places) == 10 and min(places) < 400
+
+
+def test_a_file_of_many_copies_still_gets_all_its_copies(spark):
+    lines = spark.createDataFrame(
+        [tuple([str(i % 30)] + ["x"] * 9 + ["one.csv"]) for i in range(1_500)], ", ".join(f"{c} string" for c in G.RAW_FIELDS + ["source_file"])
+    )
+    counts = G.inject_duplicates(lines).groupBy("order_id").count().collect()
+    assert sorted(r["count"] for r in counts) == [51] * 30

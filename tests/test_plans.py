@@ -1,8 +1,10 @@
 """Physical plans: pruning and pushdown reach the scan, top-k avoids a global
 sort, and no row-at-a-time Python runs in the cleaning and rollup plans."""
 
+from fixtures import LANDED_AT
 from tillroll import jobs
 from tillroll.plans.loading import Days
+from tillroll.schemas import LANDED_SCHEMA
 from tillroll.sources.landing import Landing
 from tillroll.sources.warehouse import Warehouse
 
@@ -51,3 +53,30 @@ def test_row_filters_run_before_the_copies_shuffle(spark, small_tables):
     # optimizer applies them to landed lines before the distinct's shuffle.
     filter_section = plan[plan.index("(2) Filter"):plan.index("(3) ")]
     assert "RLIKE(unit_price" in filter_section and "RLIKE(quantity" in filter_section
+
+
+def _joins_without_shuffling_lines(spark, read) -> bool:
+    # So low that only a table known to be small is sent to the lines.
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "40k")
+    try:
+        return "SortMergeJoin" not in _plan(read())
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def _many_lines(spark, folder) -> str:
+    lines = [(f"{i:x}" * 9, "2026-06-01", *[str(i * 7919)] * 8, f"sales_2026-06-0{i % 2 + 1}.csv", LANDED_AT) for i in range(20_000)]
+    spark.createDataFrame(lines, LANDED_SCHEMA).coalesce(1).write.parquet(f"{folder}/order_lines_raw.parquet")
+    return folder
+
+
+def test_current_deliveries_are_sent_to_the_lines(spark, workdir):
+    tables = _many_lines(spark, workdir)
+    assert _joins_without_shuffling_lines(spark, lambda: jobs.latest_deliveries(spark, tables))
+
+
+def test_adding_copies_shuffles_all_lines_once(spark, workdir):
+    tables = _many_lines(spark, workdir)
+    assert _joins_without_shuffling_lines(spark, lambda: jobs.inject_duplicates(spark, tables))

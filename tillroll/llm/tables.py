@@ -10,20 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
-from tillroll.session import new_work_dir
+from tillroll.session import stored
 
 #: Texts that a Python worker is handed at a time.
 BATCH = 1_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows of df, written once as a table in the shared checkpoint folder
-    and read back. Later steps restart from there when executors are lost."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def partitions(spark: SparkSession) -> int:
     """How many partitions the session deals a shuffle out to."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import DEFAULT_ROWS_PER_DAY, RAW_FIELDS
+from tillroll.session import stored
 
 # Name parts for invented customer names.
 FIRST_NAMES = [
@@ -176,35 +177,29 @@ def inject_duplicates(lines: DataFrame, group: str = "source_file", seed: int =
     (file) of n lines, chosen uniformly without replacement, then shuffle.
 
     The chosen lines are the k smallest seeded hashes of the group's
-    distinct lines. No task ever ranks a whole group: candidates are first
-    cut to those under a per-group hash threshold set so that about k plus
-    six standard deviations pass (a group with fewer than k candidates, which
-    practically never happens, keeps all its lines as candidates); the
-    candidates are then split into hash buckets of about BUCKET_ROWS rows,
-    buckets below the one holding the k-th smallest hash are taken whole, and
-    only that boundary bucket is ranked. The count per group is always exact.
+    distinct lines. Only lines under a hash threshold per group are compared, set
+    so that k distinct ones pass even if every line comes twice; a group where
+    fewer pass keeps all its lines as candidates. So most lines are shuffled once, for
+    their new order. No task ever ranks a whole group: the candidates are split into
+    hash buckets of about BUCKET_ROWS rows, buckets below the one holding the k-th
+    smallest hash are taken whole, and only that boundary bucket is ranked. The
+    count per group is always exact.
     """
     cols = RAW_FIELDS + [group]
     s = F.lit(int(seed))
-    sizes = lines.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    distinct = lines.select(*cols).distinct().withColumn("_u", _uniform(F.xxhash64(s, *[F.col(c) for c in cols])))
-    d_sizes = distinct.groupBy(group).agg(F.count(F.lit(1)).alias("_d"))
+    drawn = lines.select(*cols).withColumn("_u", _uniform(F.xxhash64(s, *[F.col(c) for c in cols])))
     k = F.greatest(F.lit(1), (F.col("_n") / F.lit(DUPLICATE_DIVISOR)).cast("long"))
-    first_cut = sizes.join(d_sizes, group).select(
-        group,
-        F.least(k, F.col("_d")).alias("_k"),
-        F.least(F.lit(1.0), (k + F.lit(6.0) * F.sqrt(k) + F.lit(10.0)) / F.col("_d")).alias("_t"),
-    )
-    first_counts = (
-        distinct.join(first_cut, group).where(F.col("_u") < F.col("_t"))
-        .groupBy(group).agg(F.count(F.lit(1)).alias("_c"))
-    )
+    threshold = F.least(F.lit(1.0), F.lit(2.0) * (k + F.lit(6.0) * F.sqrt(k) + F.lit(10.0)) / F.col("_n"))
+    sizes = lines.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    first_cut = stored(sizes.select(group, k.alias("_k"), threshold.alias("_t")), "copies-per-file")
+    first_counts = drawn.join(first_cut, group).where(F.col("_u") < F.col("_t")).groupBy(group).agg(F.count_distinct("_u").alias("_c"))
     cut = (
         first_cut.join(first_counts, group, "left")
         .withColumn("_t", F.when(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k"), F.lit(1.0)).otherwise(F.col("_t")))
         .drop("_c")
     )
-    cand = distinct.join(cut, group).where(F.col("_u") < F.col("_t"))
+    cut = stored(cut, "copies-per-file")
+    cand = stored(drawn.join(cut, group).where(F.col("_u") < F.col("_t")).distinct(), "copy-candidates")
     buckets_per_group = cand.groupBy(group).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(BUCKET_ROWS))).alias("_b")
     )
