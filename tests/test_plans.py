@@ -1,8 +1,11 @@
 """Physical plans: pruning and pushdown reach the scan, top-k avoids a global
 sort, and no row-at-a-time Python runs in the cleaning and rollup plans."""
 
-from fixtures import LANDED_AT
+import re
+
+from fixtures import DAY1, LANDED_AT, landed
 from tillroll import jobs
+from tillroll.operators.history import rows_at_deliveries, with_replaced_at
 from tillroll.plans.loading import Days
 from tillroll.schemas import LANDED_SCHEMA
 from tillroll.sources.landing import Landing
@@ -80,3 +83,10 @@ def test_current_deliveries_are_sent_to_the_lines(spark, workdir):
 def test_adding_copies_shuffles_all_lines_once(spark, workdir):
     tables = _many_lines(spark, workdir)
     assert _joins_without_shuffling_lines(spark, lambda: jobs.inject_duplicates(spark, tables))
+
+
+def test_counting_rows_at_deliveries_shuffles_no_text(spark):
+    lines = with_replaced_at(landed(spark, DAY1))
+    plan = _plan(rows_at_deliveries(lines, lines.selectExpr("landed_at", "DATE '2026-06-01' AS order_date")))
+    shuffled = re.findall(r"Exchange\nInput.*", plan)
+    assert shuffled and not any("_k_customer_name" in columns for columns in shuffled)
