@@ -90,3 +90,9 @@ def test_counting_rows_at_deliveries_shuffles_no_text(spark):
     plan = _plan(rows_at_deliveries(lines, lines.selectExpr("landed_at", "DATE '2026-06-01' AS order_date")))
     shuffled = re.findall(r"Exchange\nInput.*", plan)
     assert shuffled and not any("_k_customer_name" in columns for columns in shuffled)
+
+
+def test_a_landing_table_sends_its_current_deliveries_to_the_lines(spark, workdir):
+    landing = Landing(spark, f"{workdir}/landing")
+    landing.add(spark.read.parquet(f"{_many_lines(spark, workdir)}/order_lines_raw.parquet"), "first")
+    assert _joins_without_shuffling_lines(spark, lambda: landing.current_lines(Days.range("2026-06-01", "2026-06-01")))
