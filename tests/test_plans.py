@@ -8,6 +8,7 @@ from tillroll import jobs
 from tillroll.operators.history import rows_at_deliveries, with_replaced_at
 from tillroll.plans.loading import Days
 from tillroll.schemas import LANDED_SCHEMA
+from tillroll.sources.csv import csv_scan, csv_sink
 from tillroll.sources.landing import Landing
 from tillroll.sources.warehouse import Warehouse
 
@@ -96,3 +97,9 @@ def test_a_landing_table_sends_its_current_deliveries_to_the_lines(spark, workdi
     landing = Landing(spark, f"{workdir}/landing")
     landing.add(spark.read.parquet(f"{_many_lines(spark, workdir)}/order_lines_raw.parquet"), "first")
     assert _joins_without_shuffling_lines(spark, lambda: landing.current_lines(Days.range("2026-06-01", "2026-06-01")))
+
+
+def test_csv_lines_are_joined_to_their_headers_without_a_shuffle(spark, workdir):
+    lines = spark.read.parquet(f"{_many_lines(spark, workdir)}/order_lines_raw.parquet")
+    csv_sink(lines, f"{workdir}/csv", "2026-06-01")
+    assert _joins_without_shuffling_lines(spark, lambda: csv_scan(spark, f"{workdir}/csv"))
