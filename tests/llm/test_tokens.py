@@ -51,6 +51,15 @@ def test_grammar_expands_to_what_it_replaced():
     assert token_files.expand(symbols[: symbol_ends[0]], first, full).tolist() == docs[0]
 
 
+def test_grammar_of_pairs_that_share_slots_and_cross_slices(monkeypatch):
+    monkeypatch.setattr(token_files, "SLOTS", 4)
+    monkeypatch.setattr(token_files, "SLICE", 7)
+    ids, ends = np.array([1, 2, 3, 4, 5, 6, 7, 8, 9] * 100, "<u4"), np.array([450, 900])
+    first, rules, symbols, symbol_ends = token_files.compress(ids, ends)
+    assert 0 < len(rules) and len(symbols) < len(ids) / 2 and symbol_ends[-1] == len(symbols)
+    assert token_files.expand(symbols, first, token_files.expansions(first, rules)).tolist() == ids.tolist()
+
+
 def test_pieces_fill_sequences_without_gaps(docs, no_docs, texts, tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     rows = packing.packed(packing.token_pieces(docs, path, 2, 64), 64).collect()

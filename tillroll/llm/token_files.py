@@ -29,6 +29,9 @@ BLOCK = 1 << 20
 ROUNDS, RULES = 5, 3_000
 #: A pair must occur so often in a block for a rule to save space.
 FREQUENT = 24
+#: Slots that pairs are hashed to, a power of two, and symbols that are hashed at a
+#: time. Both keep arrays small: large ones take longer to allocate than to fill.
+SLOTS, SLICE = 1 << 18, 1 << 16
 
 #: part: place of the file in the order of ids; doc_ids, starts (tokens of the
 #: part before the document), lengths and ends (symbols of the block up to the
@@ -44,36 +47,57 @@ _FILE_TYPES = {
 }
 
 
+def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The slots of pairs of symbols (unsigned 32-bit integers)."""
+    mixed = left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77)
+    return mixed >> np.uint32(33 - SLOTS.bit_length())
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """The Re-Pair grammar of ids: the first new symbol, the pair behind each
     new symbol, the symbols that remain, and how many of them lie before the
     end of each document. ends: ids before the end of each document."""
-    symbols = ids.astype(np.int64)
+    symbols = ids.astype("<u4")
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
     first = int(ids.max()) + 1 if len(ids) else 0
     rules = np.empty((0, 2), np.int64)
     for _ in range(ROUNDS):
-        pairs = (symbols[:-1] << 32) | symbols[1:]
+        left, right = symbols[:-1], symbols[1:]
+        parts = [slice(start, start + SLICE) for start in range(0, max(1, len(left)), SLICE)]
         # Counts of hashed pairs are never too low, and rule out most pairs cheaply.
-        slots = ((pairs * 0x9E3779B97F4A7C1) >> 20) & 0xFFFFF
-        at = np.flatnonzero((np.bincount(slots, minlength=1 << 20) >= FREQUENT)[slots] & ~last[:-1])
-        found, counts = np.unique(pairs[at], return_counts=True)
+        slots = [_slots(left[part], right[part]) for part in parts]
+        often = sum(np.bincount(s, minlength=SLOTS) for s in slots) >= FREQUENT
+        found = [np.flatnonzero(often[s] & ~last[:-1][part]) for s, part in zip(slots, parts)]
+        pairs = [(left[part][f].astype(np.int64) << 32) | right[part][f] for f, part in zip(found, parts)]
+        values, counts = zip(*(np.unique(p, return_counts=True) for p in pairs))
+        values, same = np.unique(np.concatenate(values), return_inverse=True)
+        counts = np.bincount(same, np.concatenate(counts))
         top = np.argsort(-counts, kind="stable")[:RULES]
-        chosen = np.sort(found[top[counts[top] >= FREQUENT]])
+        chosen = np.sort(values[top[counts[top] >= FREQUENT]])
         if not len(chosen):
             break
-        rule = np.searchsorted(chosen, pairs[at]).clip(max=len(chosen) - 1)
-        fits = chosen[rule] == pairs[at]
-        at, rule = at[fits], rule[fits]
+        # A slot leads to its rule. Of chosen pairs that share one, the last gets a rule.
+        places = _slots((chosen >> 32).astype("<u4"), chosen.astype("<u4"))
+        rule_of = np.zeros(SLOTS, np.int64)
+        rule_of[places] = np.arange(len(chosen))
+        kept = rule_of[places] == np.arange(len(chosen))
+        chosen = chosen[kept]
+        rule_of[places[kept]] = np.arange(len(chosen))
+        rule = [rule_of[s[f]] for s, f in zip(slots, found)]
+        fits = [np.flatnonzero(chosen[r] == p) for r, p in zip(rule, pairs)]
+        at = np.concatenate([f[fit] + part.start for f, fit, part in zip(found, fits, parts)])
+        rule = np.concatenate([r[fit] for r, fit in zip(rule, fits)])
         # Of pairs that overlap in a row, every other one is replaced.
         order = np.arange(len(at))
         begins = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, order, 0))
-        at, rule = at[(order - begins) % 2 == 0], rule[(order - begins) % 2 == 0]
+        every_other = np.flatnonzero((order - begins) % 2 == 0)
+        at, rule = at[every_other], rule[every_other]
         symbols[at] = first + len(rules) + rule
         last[at] = last[at + 1]
         stay = np.ones(len(symbols), bool)
         stay[at + 1] = False
+        stay = np.flatnonzero(stay)
         symbols, last = symbols[stay], last[stay]
         rules = np.concatenate([rules, np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)])
     return first, rules, symbols, np.flatnonzero(last) + 1
