@@ -11,7 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tillroll.llm import byte_pair, packing, token_counts, token_files
-from tillroll.llm.tokens import PRE_TOKENS
+from tillroll.llm.tokens import PRE_TOKENS, WORDS_FIRST
 
 
 def file_ids(folder, texts, end):
@@ -162,3 +162,11 @@ def test_words_are_split_as_the_pattern_says(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", byte_pair.words_of("text").alias("words"))
     for r in rows.collect():
         assert r.words == library.findall(r.text)
+
+
+def test_words_first_gives_the_same_words():
+    plain, faster, draw = regex.compile(PRE_TOKENS), regex.compile(WORDS_FIRST), random.Random(9)
+    bits = [" ", "  ", "\n", "\u00a0", "a", "é", "1", "²", "'s", "'ll", "'re", "'", "!", "日", "🙂"]
+    for _ in range(5000):
+        text = "".join(draw.choice(bits) for _ in range(9))
+        assert plain.findall(text) == faster.findall(text)

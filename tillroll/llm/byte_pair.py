@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import mapped, stored
-from tillroll.llm.tokens import PRE_TOKENS
+from tillroll.llm.tokens import WORDS_FIRST
 
 #: Frequent words whose ids every task holds, at most; about 30 bytes each.
 FREQUENT_WORDS = 1_000_000
@@ -36,7 +36,7 @@ LONG_WORD = 200
 FIRST_CHARACTER, SURROGATES = 0x100, 0xD800
 
 # Java's \s is ASCII only.
-_WORDS = PRE_TOKENS.replace(r"[^\s", r"[^\p{IsWhite_Space}").replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}")
+_WORDS = WORDS_FIRST.replace(r"[^\s", r"[^\p{IsWhite_Space}").replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -189,7 +189,7 @@ def encoded(
     runs = mapped(split, looked_up, "doc_id long, runs array<struct<ids string, word string>>")
     ids = f"array_join(flatten(transform(runs, run -> array(run.ids, {folded('run.word', ranks)}))), ',')"
     return runs.selectExpr("doc_id", f"{ids} AS ids").selectExpr(
-        "doc_id", "if(ids = '', 0L, 1L + length(ids) - length(replace(ids, ',', ''))) AS n_tokens", "ids"
+        "doc_id", "if(ids = '', 0L, 1L + octet_length(ids) - octet_length(replace(ids, ',', ''))) AS n_tokens", "ids"
     )
 
 
@@ -199,5 +199,7 @@ def decoded(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     for token, rank in ranks.items():
         pieces[rank] = token.hex()
     pieces = f"from_json('{json.dumps(pieces)}', 'array<string>')"
-    joined = f"transform(array({pieces}), pieces -> array_join(transform(split(ids, ','), id -> get(pieces, cast(id AS int))), ''))[0]"
+    # Reading the ids as JSON makes no string of each.
+    numbers = "from_json(concat('[', ids, ']'), 'array<int>')"
+    joined = f"transform(array({pieces}), pieces -> array_join(transform({numbers}, id -> get(pieces, id)), ''))[0]"
     return rows.withColumn("bytes", F.expr(f"unhex(if(ids = '', '', {joined}))"))

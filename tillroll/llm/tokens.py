@@ -10,6 +10,8 @@ import numpy as np
 
 #: How the tokenizer files split a text into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same pre-tokens, found faster: most are words, so those are tried first.
+WORDS_FIRST = r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -53,7 +55,7 @@ class TextEncoder:
         import tiktoken
 
         self._bpe = tiktoken.Encoding(
-            "texts", pat_str=PRE_TOKENS, mergeable_ranks=vocabulary(tokenizer_file), special_tokens={}
+            "texts", pat_str=WORDS_FIRST, mergeable_ranks=vocabulary(tokenizer_file), special_tokens={}
         )
 
     def ids(self, text: str | None) -> np.ndarray:
