@@ -156,6 +156,12 @@ def test_long_words_take_no_longer_than_their_length_asks(spark, tokenizers):
         assert r.ids == ",".join(map(str, library.encode_ordinary(texts[r.doc_id])))
 
 
+def test_merges_and_tokens_stay_out_of_the_plan(docs, tokenizers, capsys):
+    ranks = byte_pair.read_ranks(os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken"))
+    byte_pair.decoded(byte_pair.encoded(docs, ranks), ranks).explain(True)
+    assert len(capsys.readouterr().out) < 20_000
+
+
 def test_words_are_split_as_the_pattern_says(spark):
     library, draw = regex.compile(PRE_TOKENS), random.Random(6)
     texts = ["".join(draw.choice([" ", " ", "\n", "\u00a0", "a", "é", "1", "'s", "'", "!", "日", "🙂"]) for _ in range(9)) for _ in range(5000)]

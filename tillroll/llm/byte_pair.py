@@ -1,39 +1,29 @@
 """Byte-level BPE: encoding folds ranked merges over the bytes of words,
 decoding concatenates the bytes of tokens.
 
-The fold runs in Spark's higher-order functions, with the merges as a literal in
-the plan. Words that recur are folded once for the whole corpus, and tasks hold
-their ids, a bounded number. The words left, nearly all of which occur once, are
-folded where their document is read, so no text is ever shuffled.
+Spark splits the texts into words. Each distinct word of a batch is folded once,
+where its documents are read, and tasks hold the ids of recent words, a bounded
+number. So nothing is shuffled, and neither words nor merges stay with Spark's
+driver or in the plan.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import mapped, stored
+from tillroll.llm.tables import mapped
 from tillroll.llm.tokens import WORDS_FIRST
 
-#: Frequent words whose ids every task holds, at most; about 30 bytes each.
-FREQUENT_WORDS = 1_000_000
-#: Lists that the literal of merges is spread over; a prime.
-PLACES = 49_999
-#: The rank of a pair that doesn't merge; above all ranks.
-NO_MERGE = 2**31 - 1
-#: Bytes from which a word is folded one rank at a time, not one pair at a time.
-LONG_WORD = 200
-#: Long words are folded as strings of one character an id, from this one on. It
-#: and those behind it mean nothing in patterns, as far as the surrogates.
-FIRST_CHARACTER, SURROGATES = 0x100, 0xD800
+#: Words whose ids a task holds, at most; about 200 bytes each.
+FREQUENT_WORDS = 200_000
 
 # Java's \s is ASCII only.
 _WORDS = WORDS_FIRST.replace(r"[^\s", r"[^\p{IsWhite_Space}").replace(r"\s", r"\p{IsWhite_Space}").replace(r"\S", r"\P{IsWhite_Space}")
@@ -51,105 +41,32 @@ def words_of(text: str) -> Column:
     return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_WORDS), F.lit(0))
 
 
-def _merges(ranks: dict[bytes, int]) -> str:
-    """SQL of the merges: lists of a pair's key and the id it merges to, each
-    behind NO_MERGE. A key is above all ids."""
-    places = [[NO_MERGE] for _ in range(PLACES)]
-    for token, rank in ranks.items():
-        for i in range(1, len(token)):
-            left, right = ranks.get(token[:i]), ranks.get(token[i:])
-            if left is not None and right is not None:
-                key = (left + 1) * 65_536 + right
-                places[key % PLACES] += [key, rank]
-    return f"from_json('{json.dumps(places)}', 'array<array<bigint>>')"
-
-
-def folded(word: str, ranks: dict[bytes, int]) -> str:
-    """SQL for the ids of a word (a column of text) as decimals joined by commas.
-
-    The fold keeps the word's ids and, for each two neighbours, the id they would
-    merge to, which is also the merge's rank. Each step merges the leftmost pair
-    of the lowest rank and looks up the two pairs that this changes. In a long
-    word each step merges all pairs of the lowest rank."""
-    none = "cast(array() AS array<bigint>)"
-    single = f"from_json('{json.dumps([ranks[bytes([b])] for b in range(256)])}', 'array<bigint>')"
-
-    def merge(left: str, right: str) -> str:
-        key = f"(({left} + 1) * 65536 + {right})"
-        place = f"get(merges, cast({key} % {PLACES} AS int))"
-        return f"get({place}, cast(array_position({place}, {key}) AS int))"
-
-    step = f"""transform(array(cast(array_position(s.r, array_min(s.r)) AS int)), at -> named_struct(
-        'p', concat(slice(s.p, 1, at - 1), array(s.r[at - 1]), slice(s.p, at + 2, size(s.p))),
-        'r', concat(
-            slice(s.r, 1, greatest(at - 2, 0)),
-            if(at > 1, array({merge("s.p[at - 2]", "s.r[at - 1]")}), {none}),
-            if(at + 1 < size(s.p), array({merge("s.r[at - 1]", "s.p[at + 1]")}), {none}),
-            slice(s.r, at + 2, size(s.r)))))[0]"""
-    singles = f"transform(split(decode(encode({word}, 'UTF-8'), 'ISO-8859-1'), ''), c -> get({single}, ascii(c)))"
-    start = f"""transform(array({singles}), p -> named_struct('p', p, 'r',
-        if(size(p) < 2, {none}, transform(sequence(1, greatest(size(p) - 1, 1)), i -> {merge("p[i - 1]", "p[i]")}))))[0]"""
-    short = f"""aggregate(sequence(1, octet_length({word})), {start},
-        (s, i) -> if(coalesce(array_min(s.r), {NO_MERGE}) = {NO_MERGE}, s, {step}), s -> array_join(s.p, ','))"""
-    long = _folded_long(singles, word, ranks, merge)
-    return f"transform(array({_merges(ranks)}), merges -> if(octet_length({word}) < {LONG_WORD}, {short}, {long}))[0]"
-
-
-def _folded_long(singles: str, word: str, ranks: dict[bytes, int], merge: Callable[[str, str], str]) -> str:
-    """SQL for the ids of a long word, from the ids of its bytes. The fold keeps
-    the word and the ranks of its merges, each once."""
-    if max(ranks.values()) + FIRST_CHARACTER >= SURROGATES:
-        raise ValueError(f"ids from {SURROGATES - FIRST_CHARACTER} on have no character")
-    characters, pairs = [""] * (max(ranks.values()) + 1), [""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        characters[rank] = chr(FIRST_CHARACTER + rank)
-        halves = ((ranks.get(token[:i]), ranks.get(token[i:])) for i in range(1, len(token)))
-        pairs[rank] = "|".join(chr(FIRST_CHARACTER + a) + chr(FIRST_CHARACTER + b) for a, b in halves if None not in (a, b))
-    lists = [f"from_json('{json.dumps(x, ensure_ascii=False)}', 'array<string>')" for x in (characters, pairs)]
-
-    def found(text: str, pattern: str) -> str:
-        left, right = (f"cast(ascii({x}) - {FIRST_CHARACTER} AS bigint)" for x in ("pair", "substr(pair, 2)"))
-        return f"transform(array_distinct(regexp_extract_all({text}, {pattern}, 1)), pair -> {merge(left, right)})"
-
-    start = f"""transform(array(array_join(transform({singles}, id -> get(lists.characters, cast(id AS int))), '')),
-        t -> named_struct('t', t, 'r', array_distinct({found("t", "'(?s)(?=(..))'")})))[0]"""
-    around = "concat('(?s)(?=(', c, '.|.', c, '))')"
-    step = f"""transform(array(cast(array_min(s.r) AS int)), rank -> transform(array(get(lists.characters, rank)), c ->
-        transform(array(regexp_replace(s.t, get(lists.pairs, rank), c)), t -> named_struct(
-            't', t, 'r', array_distinct(concat(array_remove(s.r, cast(rank AS bigint)), {found("t", around)}))))[0])[0])[0]"""
-    return f"""transform(array(named_struct('characters', {lists[0]}, 'pairs', {lists[1]})), lists ->
-        aggregate(sequence(1, octet_length({word})), {start},
-            (s, i) -> if(coalesce(array_min(s.r), {NO_MERGE}) = {NO_MERGE}, s, {step}),
-            s -> array_join(transform(split(s.t, ''), c -> ascii(c) - {FIRST_CHARACTER}), ',')))[0]"""
-
-
-def frequent(words: DataFrame, most: int) -> DataFrame:
-    """The words of the highest counts, `most` at most, among those that recur.
-    Words of about the same count are taken or left together."""
-    level = F.floor(F.log2("n") * 16)
-    least, taken = None, 0
-    for row in words.where("n > 1").groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        taken += row["count"]
-        if taken > most:
-            break
-        least = row.level
-    return words.where((F.col("n") > 1) & (level >= F.lit(least).cast("long")))
-
-
-def known_words(docs: DataFrame, ranks: dict[bytes, int], text_col: str, most: int) -> pa.Table:
-    """word and ids of the texts' `most` frequent words and of all words that
-    are tokens themselves."""
-    tokens = {}
-    for token, rank in ranks.items():
-        try:
-            tokens[token.decode()] = str(rank)
-        except UnicodeDecodeError:  # a part of a character is no word
-            pass
-    counts = docs.select(F.explode(words_of(text_col)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    folds = frequent(stored(counts, "word-counts"), most).selectExpr("word", f"{folded('word', ranks)} AS ids")
-    whole = pa.table({"word": pa.array(tokens.keys(), pa.string()), "ids": pa.array(tokens.values(), pa.string())})
-    # Tokens come first: a lookup finds the first of equal words.
-    return pa.concat_tables([whole, folds.toArrow().cast(whole.schema)]).combine_chunks()
+def folded(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of a word. Each step merges the leftmost two neighbours that form the
+    token of the lowest rank; a heap finds them, so long words take little longer."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    # Where the part that starts at a place ends, and where the part before it starts.
+    ends, before = list(range(1, size + 1)), list(range(-1, size))
+    pairs = [(ranks[word[i : i + 2]], i, i + 1, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, middle, end = heappop(pairs)
+        if ends[start] != middle or ends[middle] != end:
+            continue  # One of the two has been merged since.
+        ends[start], ends[middle], before[end] = end, 0, start
+        if start:
+            left = before[start]
+            if (rank := ranks.get(word[left:end])) is not None:
+                heappush(pairs, (rank, left, start, end))
+        if end < size and (rank := ranks.get(word[start : ends[end]])) is not None:
+            heappush(pairs, (rank, start, end, ends[end]))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start : ends[start]]])
+        start = ends[start]
+    return ids
 
 
 def encoded(
@@ -157,49 +74,38 @@ def encoded(
 ) -> DataFrame:
     """Per row of docs: doc_id, n_tokens and ids, the text's token ids as decimals
     joined by commas. A null or empty text has no ids, an empty string; rows that
-    repeat an id each get their own result. Tasks hold the ids of `held` frequent
+    repeat an id each get their own result. Tasks hold the ids of `held` recent
     words; the result doesn't depend on it."""
-    known = known_words(docs, ranks, text_col, held)
 
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text as runs: the ids of known words, then a word to fold."""
-        words, word_ids = known["word"].combine_chunks(), known["ids"].combine_chunks()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = lru_cache(held)(lambda word: ",".join(map(str, folded(word.encode(), ranks))))
         for batch in batches:
             lists = batch.column("words")
-            coded = lists.flatten().dictionary_encode()
-            codes = coded.indices.to_numpy()
-            places = pc.index_in(coded.dictionary, value_set=words)
-            ids = np.array([*word_ids.take(places).to_pylist(), None], object)[codes]
-            new = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False)[codes]) if len(codes) else codes
-            ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-            runs, ahead, last = [], [0], np.searchsorted(new, ends)
-            for (start, end), (a, b) in zip(pairwise(ends), pairwise(last)):
-                for at in new[a:b]:
-                    runs.append(",".join(ids[start:at]) or None)
-                    start = at + 1
-                runs.append(",".join(ids[start:end]) or None)
-                ahead.append(len(runs))
-            folds = np.full(len(runs), -1)
-            folds[np.setdiff1d(np.arange(len(runs)), np.array(ahead[1:]) - 1)] = codes[new]
-            unknown = coded.dictionary.take(pa.array(folds, mask=folds < 0))
-            parts = pa.StructArray.from_arrays([pa.array(runs, pa.string()), unknown], ["ids", "word"])
-            yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ahead, pa.int32()), parts)], ["doc_id", "runs"])
+            words = lists.flatten().dictionary_encode()
+            ids = pa.array(map(ids_of, words.dictionary.to_pylist()), pa.string()).take(words.indices)
+            ids = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), ids), ",")
+            counts = pc.if_else(pc.equal(ids, ""), 0, pc.add(pc.count_substring(ids, ","), 1))
+            yield pa.record_batch([batch.column("doc_id"), counts.cast(pa.int64()), ids], ["doc_id", "n_tokens", "ids"])
 
     split = docs.select(F.col(id_col).cast("long").alias("doc_id"), words_of(text_col).alias("words"))
-    runs = mapped(split, looked_up, "doc_id long, runs array<struct<ids string, word string>>")
-    ids = f"array_join(flatten(transform(runs, run -> array(run.ids, {folded('run.word', ranks)}))), ',')"
-    return runs.selectExpr("doc_id", f"{ids} AS ids").selectExpr(
-        "doc_id", "if(ids = '', 0L, 1L + octet_length(ids) - octet_length(replace(ids, ',', ''))) AS n_tokens", "ids"
-    )
+    return mapped(split, encode, "doc_id long, n_tokens long, ids string")
 
 
 def decoded(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """rows of `encoded` with column `bytes`, the bytes behind their ids."""
-    pieces = [""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = token.hex()
-    pieces = f"from_json('{json.dumps(pieces)}', 'array<string>')"
-    # Reading the ids as JSON makes no string of each.
-    numbers = "from_json(concat('[', ids, ']'), 'array<int>')"
-    joined = f"transform(array({pieces}), pieces -> array_join(transform({numbers}, id -> get(pieces, id)), ''))[0]"
-    return rows.withColumn("bytes", F.expr(f"unhex(if(ids = '', '', {joined}))"))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = dict(zip(ranks.values(), ranks))
+        pieces = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+        for batch in batches:
+            ids = batch.column("ids")
+            lists = pc.split_pattern(pc.if_else(pc.equal(ids, ""), None, ids), ",")
+            found = pieces.take(lists.flatten().cast(pa.int32()))
+            # The tokens' bytes lie one behind the other, so a text is where its first starts.
+            _, places, content = found.buffers()
+            places = pa.Array.from_buffers(pa.int32(), len(found) + 1, [None, places])
+            starts = places.take(pc.subtract(lists.offsets, lists.offsets[0]))
+            texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, starts.buffers()[1], content])
+            yield pa.record_batch([*batch.columns, texts], [*batch.schema.names, "bytes"])
+
+    return mapped(rows, decode, rows.select("*", F.lit(b"").alias("bytes")).schema)
