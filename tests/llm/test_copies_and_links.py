@@ -2,13 +2,16 @@
 
 import hashlib
 from collections import Counter, defaultdict
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
 from tillroll.llm.exact_copies import copy_groups, without_copies
 from tillroll.llm.near_duplicates import link_counts, near_duplicates, one_of_each
 from tillroll.llm.sharding import balanced_shards, cut_links
+from tillroll.session import stored
 
 
 def smallest_reachable(nodes, links):
@@ -112,3 +115,18 @@ def test_shards_follow_links_from_document_to_document(spark):
     assert sorted(Counter(shard.values()).values()) == [100] * 4
     # Dealt out at random, three quarters of all links are cut.
     assert sum(shard[d] != shard[d + 1] for d, _ in pairs) <= len(pairs) // 4
+
+
+def test_plans_of_components_do_not_multiply_those_of_their_links(spark, monkeypatch, capsys):
+    parts = [stored(spark.createDataFrame([(i, i + 1)], "a long, b long"), "links") for i in range(8)]
+    reads = []
+
+    def noted(df, name):
+        df.explain()
+        reads.append(capsys.readouterr().out.count("FileScan"))
+        return stored(df, name)
+
+    monkeypatch.setattr("tillroll.llm.components.stored", noted)
+    rows = components(reduce(DataFrame.unionByName, parts)).collect()
+    assert sorted(map(tuple, rows)) == [(i, 0) for i in range(9)]
+    assert max(reads) <= 24, reads

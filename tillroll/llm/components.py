@@ -16,7 +16,9 @@ def components(links: DataFrame) -> DataFrame:
     smallest one, then its smaller neighbours likewise, until each component is
     a star around its smallest node. Rounds grow with the logarithm of the
     longest path, and links never grow in number."""
-    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # Written first: a round reads its links a dozen times, and each time their whole
+    # plan would be in that of the round.
+    stars = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "stars")
     before = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
