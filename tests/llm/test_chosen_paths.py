@@ -1,10 +1,12 @@
 """Near duplicates by chosen paths against all pairs."""
 
 import random
+from pathlib import Path
 
 from test_copies_and_links import shingles, smallest_reachable
 
 from tillroll.llm import chosen_paths
+from tillroll.session import checkpoint_root
 
 
 def components(texts):
@@ -39,3 +41,17 @@ def test_common_passages_and_large_groups(spark):
     expected = components(made_up)
     assert sorted(map(tuple, chosen_paths.near_duplicates(table).collect())) == sorted([*expected, expected[5]])
     assert sum(kept for *_, kept in expected) == 61
+
+
+def test_keeps_less_than_the_texts(spark):
+    # Long texts of made-up words, each third one a close copy of the one before.
+    draw = random.Random(5)
+    made_up = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(3000)) for _ in range(60)]
+    made_up[2::3] = [text + " end" for text in made_up[1::3]]
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {path for path in root.rglob("*.parquet") if path.is_file()}
+    table = spark.createDataFrame(enumerate(made_up), "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in chosen_paths.near_duplicates(table).collect()}
+    assert found == {i: i - (i % 3 == 2) for i in range(60)}
+    kept = sum(path.stat().st_size for path in root.rglob("*.parquet") if path.is_file() and path not in before)
+    assert kept < sum(map(len, made_up)) / 2

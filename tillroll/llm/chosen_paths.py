@@ -31,17 +31,19 @@ SIMILAR = 85
 TREES = 8
 #: A node is compared when so many sets or fewer lie outside its largest component.
 SMALL = 32
-#: Functions that a set must agree on at each step below the first.
-STEP = 3
+#: Functions that a set must agree on at the first step and at each one below it.
+FIRST, STEP = 3, 8
 #: Minwise functions of a sketch, and how many of them trees can choose.
 FUNCTIONS, CHOICES = 256, 64
 #: Pairs whose sketches differ in more bits are ruled out. At the threshold, 19 bits
 #: differ on average, with a standard deviation of 4.2.
 APART = 40
 
-#: Ids of sets, 16 bytes each, that are sent to all tasks. For more, the whole sets of
+#: Ids of documents, 16 bytes each, that are sent to all tasks. For more, the texts of
 #: all documents are shuffled to them.
 SENT = 1_000_000
+#: Pairs whose whole sets are compared in one task at a time; bounds its memory.
+PAIRS = 2_000
 
 _ODD = (np.random.default_rng(11).integers(0, 2**31, FUNCTIONS, np.uint32) * 2 + 1).astype(np.uint32)
 _BITS = [f"b{k}" for k in range(FUNCTIONS // 64)]
@@ -59,25 +61,22 @@ def sketch(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketched(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of docs: doc_id, n (distinct shingles), set_id, shingles, and of the
-    sketch least and the bits."""
-    names = ["doc_id", "n", "set_id", "shingles", "least", *_BITS]
+    """Per row of docs: doc_id, n (distinct shingles), set_id, and of the sketch least
+    and the bits."""
+    names = ["doc_id", "n", "set_id", "least", *_BITS]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py()) for text in batch.column(1)]
             sketches = [sketch(s) for s in sets]
             bits = np.array([b for _, b in sketches]).reshape(-1, len(_BITS))
-            lists = [
-                pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                pa.array([least for least, _ in sketches], pa.list_(pa.int32())),
-            ]
+            least = pa.array([least for least, _ in sketches], pa.list_(pa.int32()))
             numbers = [pa.array([f(s) for s in sets], pa.int64()) for f in (len, set_id)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *numbers, *lists, *(pa.array(b) for b in bits.T)], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *numbers, least, *(pa.array(b) for b in bits.T)], names)
 
     bits = ", ".join(f"{b} long" for b in _BITS)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col)
-    return mapped(rows, read, f"doc_id long, n long, set_id long, shingles array<long>, least array<int>, {bits}")
+    return mapped(rows, read, f"doc_id long, n long, set_id long, least array<int>, {bits}")
 
 
 def _children(node: Column, steps: int) -> Column:
@@ -93,15 +92,15 @@ def _children(node: Column, steps: int) -> Column:
     return F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(node, i, *[value(i, k) for k in range(steps)]))
 
 
-def linked_sets(sets: DataFrame, rows: DataFrame) -> DataFrame:
-    """Links between similar sets that connect their components: a, b (set ids).
+def linked_sets(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """set_id and component (its smallest set_id) of all sets that are similar to another.
 
-    sets: doc_id, set_id, n, least and the bits, a row for each distinct set. rows:
-    see `sketched`."""
+    sets: doc_id, set_id, n, least and the bits, a row for each distinct set. texts:
+    doc_id and text of all documents."""
     brief = sets.select("set_id", "n", *_BITS)
     trees = F.explode(F.sequence(F.lit(1), F.lit(TREES))).alias("tree")
-    nodes = sets.select("set_id", "least", trees).select("set_id", F.explode(_children(F.col("tree"), 1)).alias("node"))
-    links, round_ = None, 0
+    nodes = sets.select("set_id", "least", trees).select("set_id", F.explode(_children(F.col("tree"), FIRST)).alias("node"))
+    links, round_ = brief.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0), 0
     together = brief.select("set_id", F.col("set_id").alias("component")).limit(0)
     while True:
         round_ += 1
@@ -109,7 +108,7 @@ def linked_sets(sets: DataFrame, rows: DataFrame) -> DataFrame:
         shared = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
         nodes = stored(_placed(nodes.join(shared, "node").join(brief, "set_id"), together), "path-nodes")
         if nodes.isEmpty():
-            break
+            return _joined(together, links)
         # A node's sets are compared with one of them first, at best the text that the
         # others are copies of. This joins close copies, which stay together on all
         # paths, before their pairs are looked at. The order in which sets are preferred
@@ -120,9 +119,7 @@ def linked_sets(sets: DataFrame, rows: DataFrame) -> DataFrame:
         hub = F.max_by(side("hub"), F.struct(F.coalesce("usual", F.lit(0)) if round_ == 1 else F.lit(0), F.xxhash64(F.lit(round_), "set_id")))
         hubs = nodes.join(usual, "set_id", "left").groupBy("node").agg(hub.alias("y"))
         pairs = nodes.select("node", side("x")).join(hubs, "node").where("x.component != y.component")
-        found = _confirmed(pairs, sets, rows)
-        links = found if links is None else links.unionByName(found)
-        together = components(links).withColumnRenamed("node", "set_id")
+        together = _joined(together, links.unionByName(_confirmed(pairs, sets, texts)))
 
         placed = _placed(nodes.drop("component"), together)
         parts = placed.groupBy("node", "component").agg(F.count(F.lit(1)).alias("_n"))
@@ -133,11 +130,18 @@ def linked_sets(sets: DataFrame, rows: DataFrame) -> DataFrame:
         # Of two sets in different components, one at least lies outside the largest.
         small = placed.where(F.col("_outside") <= SMALL)
         pairs = small.where("component != _largest").select("node", side("x")).join(small.select("node", side("y")), "node")
-        links = links.unionByName(_confirmed(pairs.where("x.component != y.component"), sets, rows))
+        links = _confirmed(pairs.where("x.component != y.component"), sets, texts)
 
         large = placed.where(F.col("_outside") > SMALL).select("node", "set_id").join(sets.select("set_id", "least"), "set_id")
         nodes = large.select("set_id", F.explode(_children(F.col("node"), STEP)).alias("node"))
-    return links if links is not None else brief.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+
+
+def _joined(together: DataFrame, links: DataFrame) -> DataFrame:
+    """The components in together (set_id, component) once links connect them."""
+    if links.isEmpty():
+        return together
+    known = together.select(F.col("set_id").alias("a"), F.col("component").alias("b"))
+    return components(links.unionByName(known)).withColumnRenamed("node", "set_id")
 
 
 def _usual(nodes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,22 +160,39 @@ def _placed(rows: DataFrame, together: DataFrame) -> DataFrame:
     return rows.join(together, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
-    """The distinct pairs (structs x and y) whose whole sets are similar enough."""
+def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct pairs (structs x and y of a node) whose whole sets are similar enough.
+
+    Pairs of a node are compared in the same task where possible, so that a text is
+    sent there once and not for each of its pairs."""
     apart = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITS), F.lit(0))
     sizes = (100 * F.col("x.n") >= SIMILAR * F.col("y.n")) & (100 * F.col("y.n") >= SIMILAR * F.col("x.n"))
     likely = pairs.where((F.col("x.set_id") != F.col("y.set_id")) & sizes & (apart <= APART))
-    ids = stored(likely.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct(), "likely-pairs")
-    # The whole set of each is read from the document that stands for its copies.
-    named = ids.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
-    named = stored(named, "named-sets")
+    a, b = F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")
+    ids = stored(likely.groupBy(a, b).agg(F.min("node").alias("node")), "likely-pairs")
+    # A node with many pairs is dealt to several groups, and small ones share one.
+    shares = ids.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / PAIRS).alias("_shares")).where("_shares > 1")
+    share = F.pmod(F.xxhash64("a"), F.coalesce("_shares", F.lit(1)))
+    groups = F.lit(1 + ids.count() // PAIRS)
+    dealt = ids.join(shares, "node", "left").select(F.pmod(F.xxhash64("node", share), groups).alias("group"), "a", "b")
+    # The whole set of each is made from the document that stands for its copies.
+    named = dealt.select("group", F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
+    named = stored(named.select("group", "doc_id"), "named-sets")
     if named.count() <= SENT:
         named = F.broadcast(named)
-    whole = stored(rows.select("set_id", "doc_id", "shingles").join(named, ["set_id", "doc_id"]), "whole-sets")
-    side = lambda name: whole.select(F.col("set_id").alias(name), F.col("shingles").alias(f"_{name}"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    links = ids.join(side("a"), "a").join(side("b"), "b")
-    return stored(links.where(100 * common >= SIMILAR * (F.size("_a") + F.size("_b") - common)).select("a", "b"), "links")
+    whole = texts.join(named, "doc_id").select("group", "text")
+
+    def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+        sets = {set_id(s): s for s in (shingle_set(text.as_py()) for text in texts["text"])}
+        similar = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            if a in sets and b in sets:
+                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if 100 * common >= SIMILAR * (len(sets[a]) + len(sets[b]) - common):
+                    similar.append((a, b))
+        return pa.table([pa.array(ids, pa.int64()) for ids in (list(zip(*similar)) or [[], []])], ["a", "b"])
+
+    return stored(dealt.groupBy("group").cogroup(whole.groupBy("group")).applyInArrow(compare, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,8 +208,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # One row stands for all copies of a set: that of the smallest id.
     same = [F.first(name).alias(name) for name in ("n", "least", *_BITS)]
     sets = stored(rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *same), "sets")
-    together = components(linked_sets(sets, rows)).withColumnRenamed("node", "set_id")
-    placed = _placed(sets.select("set_id", "doc_id"), together)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    placed = _placed(sets.select("set_id", "doc_id"), linked_sets(sets, texts))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.drop("doc_id").join(smallest, "component").select("set_id", "component_id")
     component = F.when(F.col("n") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
